@@ -28,22 +28,19 @@ def sorted_distinct_array(
     """Per key, the distinct values of ``value`` as an ascending array.
 
     With ``keep_null`` one NULL is appended last when any row's value is NULL.
-    Values are de-duplicated by a partial aggregation on (key, value) before
-    the arrays are built, so a key's array holds its distinct values only and
-    no task ever sees all raw rows of a hot key.
+    ``collect_set`` merges map-side (each task sends one set per key, holding
+    only its distinct values), so a hot key never ships its raw rows and the
+    array holds no more than the key's distinct values.
     """
-    distinct = df.select(*keys, value.alias("__v")).distinct()
-    agg = distinct.groupBy(*keys).agg(
-        F.array_sort(F.collect_list("__v")).alias("__vals"),
-        F.max(F.col("__v").isNull().cast("int")).alias("__has_null"),
+    return df.groupBy(*keys).agg(
+        distinct_sorted(value, keep_null).alias(name)
     )
-    values = F.col("__vals")
-    if keep_null:
-        values = F.when(
-            F.col("__has_null") == 1, F.concat(values, F.array(F.lit(None).cast(value_type(df, value))))
-        ).otherwise(values)
-    return agg.select(*keys, values.alias(name))
 
 
-def value_type(df: DataFrame, value: Column) -> str:
-    return df.select(value.alias("__t")).schema["__t"].dataType.simpleString()
+def distinct_sorted(value: Column, keep_null: bool = False) -> Column:
+    """Aggregate: ascending distinct non-NULL values, plus one NULL last if asked."""
+    values = F.array_sort(F.collect_set(value))
+    if not keep_null:
+        return values
+    has_null = F.max(value.isNull())
+    return F.when(has_null, F.array_append(values, F.lit(None))).otherwise(values)
