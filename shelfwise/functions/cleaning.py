@@ -115,7 +115,7 @@ def strict_int64(c: Column | str, what: str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """The date of exact ``yyyy-MM-dd`` text naming a real day, else NULL."""
     col = _col(c)
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def truncate_to_long(c: Column | str) -> Column:
