@@ -127,3 +127,8 @@ UNLISTED_PRICED_SKUS = """
 SELECT mdc, brand_name, price_retail FROM price_book b
 WHERE NOT EXISTS (SELECT 1 FROM cards c WHERE c.vendor_code = b.mdc)
 """
+
+PRICE_BOOK_QUARANTINE = f"""
+WITH cand AS (SELECT DISTINCT * FROM ({PRICE_BOOK_ROWS}))
+SELECT * FROM cand WHERE mdc IN (SELECT mdc FROM cand GROUP BY mdc HAVING count(*) >= 2)
+"""
