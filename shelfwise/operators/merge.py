@@ -88,16 +88,34 @@ def upsert_whole_row(
     keys: Sequence[str],
     order_by: Sequence[str] | None = None,
     defaults: Mapping[str, object] | None = None,
+    unique_source: bool = False,
 ) -> DataFrame:
     """Insert new keys and replace every non-key column of matched keys.
 
     Target columns the source lacks take ``defaults`` (NULL otherwise); a
     NULL source value overwrites. Nothing is deleted and NULL keys never
-    match. Repeated source keys fail unless ``order_by`` picks the last row.
+    match. Repeated source keys fail unless ``order_by`` picks the last row;
+    pass ``unique_source`` when the source is already one row per key.
+
+    One full outer join on the keys with a match marker: the source plan is
+    evaluated once, and each side is shuffled (or broadcast) once.
     """
-    src = conform_to(last_per_key(source, keys, order_by), target.schema, defaults)
-    kept = target.join(src.select(*keys), on=list(keys), how="left_anti")
-    return kept.unionByName(src)
+    if not unique_source:
+        source = last_per_key(source, keys, order_by)
+    src = conform_to(source, target.schema, defaults).withColumn(_MATCH, F.lit(True))
+    joined = target.alias("t").join(src.alias("s"), on=list(keys), how="full_outer")
+    cols = []
+    for field in target.schema.fields:
+        name = field.name
+        if name in keys:
+            cols.append(F.col(name))
+        else:
+            cols.append(
+                F.when(F.col(f"s.{_MATCH}"), F.col(f"s.{name}"))
+                .otherwise(F.col(f"t.{name}"))
+                .alias(name)
+            )
+    return joined.select(*cols)
 
 
 def upsert_supplied_columns(

@@ -136,6 +136,7 @@ def _projected_rows(
     costs: DataFrame,
     as_of: dt.date | str | None,
     excluded: Sequence[str],
+    distinct: bool = True,
 ) -> DataFrame:
     """Distinct projected price rows before clean-up, with cost still nullable.
 
@@ -147,7 +148,8 @@ def _projected_rows(
         costs.withColumn("has_cost_row", F.lit(True)), on="MDK", how="left"
     )
     has_cost = F.coalesce(F.col("has_cost_row"), F.lit(False)).alias("has_cost_row")
-    return _project(priced, has_cost).distinct()
+    projected = _project(priced, has_cost)
+    return projected.distinct() if distinct else projected
 
 
 def price_book_rows(
@@ -166,6 +168,21 @@ def price_book_rows(
     return _clean(rows)
 
 
+def price_book_candidates(
+    price_list: DataFrame,
+    cost_files: DataFrame,
+    as_of: dt.date | str | None = None,
+    excluded: Sequence[str] = EXCLUDED_SKUS,
+) -> DataFrame:
+    """The cleaned price rows as upsert candidates, repeats not yet removed.
+
+    The upsert compares each SKU's lowest and highest candidate, which
+    repeats do not change, so the de-duplicating shuffle is left out.
+    """
+    rows = _projected_rows(price_list, sku_costs(cost_files), as_of, excluded, distinct=False)
+    return _clean(rows)
+
+
 def missing_cost_skus(
     price_list: DataFrame,
     cost_files: DataFrame,
@@ -245,9 +262,9 @@ def apply_candidates(book: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     split = _split_candidates(candidates)
     accepted = split.where(F.col("__lo").eqNullSafe(F.col("__hi"))).select(
-        *[F.col("__lo").getField(c).alias(c) for c in BOOK_COLUMNS]
+        "mdc", *[F.col("__lo").getField(c).alias(c) for c in BOOK_COLUMNS if c != "mdc"]
     )
-    return upsert_whole_row(book.select(*BOOK_COLUMNS), accepted, ["mdc"])
+    return upsert_whole_row(book.select(*BOOK_COLUMNS), accepted, ["mdc"], unique_source=True)
 
 
 def price_book_refresh(
@@ -262,7 +279,7 @@ def price_book_refresh(
     Running it again on its own output with the same inputs gives the same
     table.
     """
-    candidates = price_book_rows(price_list, cost_files, as_of, excluded)
+    candidates = price_book_candidates(price_list, cost_files, as_of, excluded)
     return apply_candidates(price_book, candidates)
 
 
@@ -302,8 +319,8 @@ def price_book_replay(
     last_day = F.least(F.col("__first"), end_c)
     applied = per_sku.where(
         F.col("__second").isNull() | (F.col("__second") < last_day)
-    ).select(*[F.col("__row").getField(c).alias(c) for c in BOOK_COLUMNS])
-    return upsert_whole_row(price_book.select(*BOOK_COLUMNS), applied, ["mdc"])
+    ).select("mdc", *[F.col("__row").getField(c).alias(c) for c in BOOK_COLUMNS if c != "mdc"])
+    return upsert_whole_row(price_book.select(*BOOK_COLUMNS), applied, ["mdc"], unique_source=True)
 
 
 def price_book_price_patch(price_book: DataFrame, discount_sheet: DataFrame) -> DataFrame:
