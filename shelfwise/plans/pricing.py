@@ -283,6 +283,33 @@ def price_book_refresh(
     return apply_candidates(price_book, candidates)
 
 
+def price_book_changes(book: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """SKUs a refresh inserts, deletes or changes, with old and new price and cost.
+
+    One full outer join on ``mdc`` (unique on both sides); a row counts as
+    changed when any column differs, NULLs compared as values.
+    """
+    old = book.select(*BOOK_COLUMNS, F.lit(True).alias("__old"))
+    new = refreshed.select(*BOOK_COLUMNS, F.lit(True).alias("__new"))
+    joined = old.alias("o").join(new.alias("n"), on="mdc", how="full_outer")
+    same = F.col("o.__old").isNotNull() & F.col("n.__new").isNotNull()
+    for c in BOOK_COLUMNS[1:]:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    change = (
+        F.when(F.col("o.__old").isNull(), F.lit("insert"))
+        .when(F.col("n.__new").isNull(), F.lit("delete"))
+        .otherwise(F.lit("update"))
+    )
+    return joined.where(~same).select(
+        "mdc",
+        change.alias("change"),
+        F.col("o.price_retail").alias("old_price_retail"),
+        F.col("n.price_retail").alias("new_price_retail"),
+        F.col("o.cost").alias("old_cost"),
+        F.col("n.cost").alias("new_cost"),
+    )
+
+
 def price_book_replay(
     price_list: DataFrame,
     cost_files: DataFrame,
@@ -429,6 +456,14 @@ def price_book_replay_job(
     return price_book_replay(price_list, cost_files, book, start, end)
 
 
+def price_book_changes_job(
+    spark: SparkSession, folder: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """What today's refresh would change in the price book, for review before publishing."""
+    price_list, cost_files, book = _tables(spark, folder, "price_list", "cost_files", "price_book")
+    return price_book_changes(book, price_book_refresh(price_list, cost_files, book, as_of))
+
+
 def price_book_price_patch_job(spark: SparkSession, folder: str) -> DataFrame:
     book, sheet = _tables(spark, folder, "price_book", "discount_sheet")
     return price_book_price_patch(book, sheet)

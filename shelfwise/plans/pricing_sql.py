@@ -132,3 +132,20 @@ PRICE_BOOK_QUARANTINE = f"""
 WITH cand AS (SELECT DISTINCT * FROM ({PRICE_BOOK_ROWS}))
 SELECT * FROM cand WHERE mdc IN (SELECT mdc FROM cand GROUP BY mdc HAVING count(*) >= 2)
 """
+
+PRICE_BOOK_CHANGES = f"""
+WITH n AS ({PRICE_BOOK_REFRESH})
+SELECT coalesce(o.mdc, n.mdc) AS mdc,
+       CASE WHEN o.mdc IS NULL THEN 'insert' WHEN n.mdc IS NULL THEN 'delete' ELSE 'update' END
+         AS change,
+       o.price_retail AS old_price_retail, n.price_retail AS new_price_retail,
+       o.cost AS old_cost, n.cost AS new_cost
+FROM price_book o FULL OUTER JOIN n ON o.mdc = n.mdc
+WHERE o.mdc IS NULL OR n.mdc IS NULL
+   OR o.brand_name IS DISTINCT FROM n.brand_name OR o.season_code IS DISTINCT FROM n.season_code
+   OR o.department_name IS DISTINCT FROM n.department_name
+   OR o.mainclass_name IS DISTINCT FROM n.mainclass_name
+   OR o.subclass_name IS DISTINCT FROM n.subclass_name OR o.intake IS DISTINCT FROM n.intake
+   OR o.price_type IS DISTINCT FROM n.price_type OR o.price_retail IS DISTINCT FROM n.price_retail
+   OR o.cost IS DISTINCT FROM n.cost
+"""

@@ -42,6 +42,8 @@ CASES = {
         sql.SKU_LOOKALIKE_COLLISIONS,
     ),
     "price_book_refresh": (pr.price_book_refresh_job, {"as_of": AS_OF}, sql.PRICE_BOOK_REFRESH),
+    "price_book_changes": (pr.price_book_changes_job, {"as_of": AS_OF}, sql.PRICE_BOOK_CHANGES),
+    "price_book_quarantine": (pr.price_book_quarantine_job, {"as_of": AS_OF}, sql.PRICE_BOOK_QUARANTINE),
     "price_book_price_patch": (pr.price_book_price_patch_job, {}, sql.PRICE_BOOK_PRICE_PATCH),
     "unlisted_priced_skus": (pr.unlisted_priced_skus_job, {}, sql.UNLISTED_PRICED_SKUS),
 }
