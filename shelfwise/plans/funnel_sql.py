@@ -34,13 +34,14 @@ WHERE j.views IS DISTINCT FROM w.views
 """
 
 JOURNEY_DAILY_TOTALS = f"""
-SELECT date, count(*) AS cards, sum(views) AS views, sum(clicks) AS clicks, sum(orders) AS orders
+SELECT date, count(*) AS cards, CAST(sum(views) AS BIGINT) AS views, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(orders) AS BIGINT) AS orders
 FROM ({FUNNEL_VIEWS_BACKFILL}) GROUP BY date
 """
 
 CARD_CONVERSION = f"""
-SELECT nm_id, count(*) AS days, sum(views) AS views, sum(clicks) AS clicks,
-       sum(orders) AS orders,
+SELECT nm_id, count(*) AS days, CAST(sum(views) AS BIGINT) AS views,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(orders) AS BIGINT) AS orders,
        CASE WHEN sum(views) <> 0 THEN CAST(sum(clicks) AS DOUBLE) / sum(views) END AS click_rate
 FROM ({FUNNEL_VIEWS_BACKFILL}) GROUP BY nm_id
 """

@@ -18,8 +18,8 @@ RESPONSE_SUMMARY = f"""
 SELECT kind, count(*) AS attempts, count(DISTINCT request_id) AS requests,
        count(*) FILTER (WHERE status = 200) AS ok_attempts,
        count(*) FILTER (WHERE status IS NULL) AS failed_sends,
-       coalesce(sum({_int_field('successCount')}), 0) AS success_count,
-       coalesce(sum({_int_field('errorCount')}), 0) AS error_count
+       CAST(coalesce(sum({_int_field('successCount')}), 0) AS BIGINT) AS success_count,
+       CAST(coalesce(sum({_int_field('errorCount')}), 0) AS BIGINT) AS error_count
 FROM api_responses GROUP BY kind
 """
 

@@ -11,7 +11,7 @@ AS_OF = "2025-03-15"
 
 STORE_SNAPSHOT = f"""
 SELECT DATE '{AS_OF}' AS date, MDK AS mdc, WarehouseNumber AS store_number,
-       sum(InitialStatus) AS eop_u
+       CAST(sum(InitialStatus) AS BIGINT) AS eop_u
 FROM store_balances
 WHERE EndPeriod >= TIMESTAMP '{AS_OF}' - INTERVAL 1 DAY AND EndPeriod < TIMESTAMP '{AS_OF}'
 GROUP BY MDK, WarehouseNumber
@@ -19,7 +19,7 @@ GROUP BY MDK, WarehouseNumber
 
 STORE_STOCK_HISTORY = """
 SELECT CAST(CAST(EndPeriod AS DATE) + INTERVAL 1 DAY AS DATE) AS date, MDK AS mdc,
-       WarehouseNumber AS store_number, sum(InitialStatus) AS eop_u
+       WarehouseNumber AS store_number, CAST(sum(InitialStatus) AS BIGINT) AS eop_u
 FROM store_balances GROUP BY 1, 2, 3
 """
 
@@ -34,16 +34,16 @@ FROM h LEFT JOIN h p
 
 SKU_STORE_TOTALS = f"""
 SELECT mdc, count(store_number) AS stores, count(*) FILTER (WHERE eop_u > 0) AS stocked_stores,
-       sum(eop_u) AS units
+       CAST(sum(eop_u) AS BIGINT) AS units
 FROM ({STORE_SNAPSHOT}) GROUP BY mdc
 """
 
 PRICED_STOCK_VALUE = f"""
 SELECT s.store_number,
-       coalesce(sum(s.eop_u), 0) AS units,
-       coalesce(sum(CASE WHEN b.mdc IS NOT NULL THEN s.eop_u * b.price_retail END), 0)
-         AS retail_value,
-       coalesce(sum(CASE WHEN b.mdc IS NULL THEN s.eop_u END), 0) AS unpriced_units
+       CAST(coalesce(sum(s.eop_u), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(CASE WHEN b.mdc IS NOT NULL THEN s.eop_u * b.price_retail END), 0)
+         AS BIGINT) AS retail_value,
+       CAST(coalesce(sum(CASE WHEN b.mdc IS NULL THEN s.eop_u END), 0) AS BIGINT) AS unpriced_units
 FROM ({STORE_SNAPSHOT}) s LEFT JOIN price_book b ON b.mdc = s.mdc
 GROUP BY s.store_number
 """
