@@ -51,6 +51,14 @@ def _clean(edges: DataFrame) -> DataFrame:
     )
 
 
+def _differ(before: DataFrame, after: DataFrame) -> bool:
+    """Whether two edge sets differ: one join, stopping at the first difference."""
+    marked = before.withColumn("__b", F.lit(True)).join(
+        after.withColumn("__a", F.lit(True)), on=["u", "v"], how="full_outer"
+    )
+    return not marked.where(F.col("__a").isNull() | F.col("__b").isNull()).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
@@ -62,7 +70,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = _clean(edges).checkpoint()
     for _ in range(max_rounds):
         after = _clean(_small_star(_clean(_large_star(current)))).checkpoint()
-        changed = not after.exceptAll(current).isEmpty() or not current.exceptAll(after).isEmpty()
+        changed = _differ(current, after)
         current = after
         if not changed:
             break

@@ -101,24 +101,26 @@ def merge_requests(models: DataFrame) -> DataFrame:
 def card_groups(cards: DataFrame) -> DataFrame:
     """Cards linked through shared models and shared bundles, however long the chain.
 
-    Each model and each bundle links its cards to its smallest card (one
-    edge per card, never all pairs), and the connected components of those
-    edges are the groups. ``group_id`` is the smallest card id of a group.
+    All cards of a model are linked, so each model is first collapsed into
+    one node, named by its smallest card id. Bundles then link models: each
+    bundle links its models to its smallest model (one edge per model and
+    bundle, never all pairs), and the connected components of that much
+    smaller model graph are the groups. ``group_id`` is the smallest card id
+    of a group, which is the smallest model id of its component.
     """
-    typed = typed_cards(cards)
-    hubs = typed.select("nm_id", F.concat(F.lit("m:"), F.col("md")).alias("hub")).unionByName(
-        typed.where(F.col("bundle_id").isNotNull()).select(
-            "nm_id", F.concat(F.lit("b:"), F.col("bundle_id").cast("string")).alias("hub")
-        )
+    typed = typed_cards(cards).select("nm_id", "md", "bundle_id").distinct()
+    model_ids = typed.groupBy("md").agg(F.min("nm_id").alias("model_id"))
+    placed = typed.join(model_ids, on="md")
+    in_bundles = placed.where(F.col("bundle_id").isNotNull()).select("bundle_id", "model_id").distinct()
+    smallest = in_bundles.groupBy("bundle_id").agg(F.min("model_id").alias("v"))
+    edges = in_bundles.join(smallest, on="bundle_id").select(F.col("model_id").alias("u"), "v")
+    labels = connected_components(model_ids.select(F.col("model_id").alias("id")), edges)
+    grouped = placed.select("nm_id", "model_id").distinct().join(
+        labels.withColumnRenamed("id", "model_id"), on="model_id"
     )
-    members = hubs.distinct()
-    smallest = members.groupBy("hub").agg(F.min("nm_id").alias("v"))
-    edges = members.join(smallest, on="hub").select(F.col("nm_id").alias("u"), "v")
-    nodes = typed.select(F.col("nm_id").alias("id"))
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, on="component").select(
-        F.col("id").alias("nm_id"), F.col("component").alias("group_id"), "group_size"
+    sizes = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, on="component").select(
+        "nm_id", F.col("component").alias("group_id"), "group_size"
     )
 
 
