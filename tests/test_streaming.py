@@ -36,9 +36,9 @@ def _run_in_two_stops(spark, scratch, table, df, first, second, make):
     return job
 
 
-@pytest.fixture()
-def folder(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(data_root, request):
+    return str(data_root / request.param)
 
 
 def test_cost_stream_with_late_older_loads(spark, folder, scratch):
