@@ -183,6 +183,29 @@ def stockout_risk(
     )
 
 
+def stock_cover_by_brand(risk: DataFrame, price_book: DataFrame) -> DataFrame:
+    """Days of store stock cover per brand and season, from the per-store risk scores.
+
+    Brand and season come from the price book; SKUs missing from it form a
+    NULL group. ``days_of_cover`` is total units over total daily outflow
+    (NULL without outflow); ``pairs_at_risk`` counts SKU-store pairs expected
+    to run out within the horizon.
+    """
+    brands = price_book.select("mdc", "brand_name", "season_code")
+    joined = risk.select(
+        "mdc", "units", "daily_outflow", "stockout_within_horizon"
+    ).join(brands, on="mdc", how="left")
+    per_brand = joined.groupBy("brand_name", "season_code").agg(
+        F.count_distinct("mdc").alias("skus"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("units").alias("units"),
+        F.sum("daily_outflow").alias("daily_outflow"),
+        F.count_if("stockout_within_horizon").alias("pairs_at_risk"),
+    )
+    cover = F.when(F.col("daily_outflow") > 0, F.col("units") / F.col("daily_outflow"))
+    return per_brand.withColumn("days_of_cover", cover)
+
+
 # ---------------------------------------------------------------- warehouse stock
 
 _WAREHOUSE_COLUMNS = {
@@ -285,6 +308,11 @@ def stockout_risk_job(spark: SparkSession, folder: str) -> DataFrame:
     return stockout_risk(history, read_table(spark, folder, "price_book"))
 
 
+def stock_cover_by_brand_job(spark: SparkSession, folder: str) -> DataFrame:
+    book = read_table(spark, folder, "price_book")
+    return stock_cover_by_brand(stockout_risk(store_stock_history_job(spark, folder), book), book)
+
+
 def warehouse_snapshot_refresh_job(
     spark: SparkSession, folder: str, as_of: dt.date | str | None = None
 ) -> DataFrame:

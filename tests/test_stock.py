@@ -131,3 +131,22 @@ def test_stockout_risk_scores(spark):
     assert got["F"].stockout_within_horizon and got["F"].risk_score == pytest.approx(1 - 1 / 7)
     assert got["F"].retail_at_risk == pytest.approx(60 * 100)
     assert not got["S"].stockout_within_horizon and got["S"].risk_score == 0.0
+
+
+def test_stock_cover_by_brand_matches_pandas(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    book = st.read_table(spark, folder, "price_book")
+    risk = st.stockout_risk(st.store_stock_history_job(spark, folder), book)
+    got = {(r.brand_name, r.season_code): r for r in st.stock_cover_by_brand(risk, book).collect()}
+    pairs = risk.toPandas().merge(
+        book.select("mdc", "brand_name", "season_code").toPandas(), on="mdc", how="left"
+    )
+    for (brand, season), g in pairs.groupby(["brand_name", "season_code"], dropna=False):
+        key = (None if brand != brand else brand, None if season != season else season)
+        row = got[key]
+        assert row.pairs == len(g) and row.skus == g["mdc"].nunique()
+        assert row.pairs_at_risk == int(g["stockout_within_horizon"].sum())
+        assert row.units == g["units"].sum()
+        outflow = g["daily_outflow"].sum()
+        if outflow > 0:
+            assert row.days_of_cover == pytest.approx(g["units"].sum() / outflow)
