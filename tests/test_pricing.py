@@ -208,3 +208,20 @@ def test_replay_matches_daily_runs_on_odd_tables(spark, data_root):
     expected = _replay_by_days(spark, prices, costs, book, start, end)
     got = pr.price_book_replay(prices, costs, book, start, end)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_quantiles_within_rank_error(spark, data_root, folder):
+    path = str(data_root / folder)
+    book = pr.read_table(spark, path, "price_book").select("brand_name", "price_retail").collect()
+    by_brand = {}
+    for brand, price in book:
+        by_brand.setdefault(brand, []).append(price)
+    got = {r.brand_name: r for r in pr.approx_price_quantiles_by_brand_job(spark, path).collect()}
+    assert set(got) == set(by_brand)
+    for brand, prices in by_brand.items():
+        values = sorted(p for p in prices if p is not None)
+        for q, est in ((0.5, got[brand].p50), (0.9, got[brand].p90)):
+            lo = values[max(0, int((q - 0.01) * len(values)) - 1)]
+            hi = values[min(len(values) - 1, int((q + 0.01) * len(values)))]
+            assert lo <= est <= hi, (brand, q, est, lo, hi)
