@@ -386,6 +386,26 @@ def approx_price_quantiles_by_brand(price_book: DataFrame, accuracy: int = 10000
     )
 
 
+def price_book_margins(price_book: DataFrame) -> DataFrame:
+    """Per brand and season: SKUs, SKUs with a cost, weighted margin and SKUs sold below cost.
+
+    Only rows with a positive retail price and a positive cost count towards
+    the margin: ``margin = 1 - sum(cost) / sum(price_retail)`` over them
+    (NULL when there are none). Totals are exact decimals.
+    """
+    costed = (F.col("price_retail") > 0) & (F.col("cost") > 0)
+    wide = "decimal(38,2)"
+    per_brand = price_book.groupBy("brand_name", "season_code").agg(
+        F.count(F.lit(1)).alias("skus"),
+        F.count_if(costed).alias("costed_skus"),
+        F.sum(F.when(costed, F.col("price_retail"))).cast(wide).alias("retail_total"),
+        F.sum(F.when(costed, F.col("cost"))).cast(wide).alias("cost_total"),
+        F.count_if(costed & (F.col("price_retail") < F.col("cost"))).alias("below_cost_skus"),
+    )
+    margin = 1 - F.col("cost_total").cast("double") / F.col("retail_total").cast("double")
+    return per_brand.withColumn("margin", F.when(F.col("retail_total") > 0, margin))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -474,5 +494,9 @@ def unlisted_priced_skus_job(spark: SparkSession, folder: str) -> DataFrame:
     return unlisted_priced_skus(book, cards)
 
 
+def price_book_margins_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_book_margins(read_table(spark, folder, "price_book"))
+
+
 def approx_price_quantiles_by_brand_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_price_quantiles_by_brand(read_table(spark, folder, "price_book"))

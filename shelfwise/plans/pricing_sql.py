@@ -149,3 +149,18 @@ WHERE o.mdc IS NULL OR n.mdc IS NULL
    OR o.price_type IS DISTINCT FROM n.price_type OR o.price_retail IS DISTINCT FROM n.price_retail
    OR o.cost IS DISTINCT FROM n.cost
 """
+
+PRICE_BOOK_MARGINS = """
+SELECT brand_name, season_code, count(*) AS skus,
+       count(*) FILTER (WHERE price_retail > 0 AND cost > 0) AS costed_skus,
+       CAST(sum(price_retail) FILTER (WHERE price_retail > 0 AND cost > 0) AS DECIMAL(38,2))
+         AS retail_total,
+       CAST(sum(cost) FILTER (WHERE price_retail > 0 AND cost > 0) AS DECIMAL(38,2)) AS cost_total,
+       count(*) FILTER (WHERE price_retail > 0 AND cost > 0 AND price_retail < cost)
+         AS below_cost_skus,
+       CASE WHEN sum(price_retail) FILTER (WHERE price_retail > 0 AND cost > 0) > 0
+            THEN 1 - CAST(sum(cost) FILTER (WHERE price_retail > 0 AND cost > 0) AS DOUBLE)
+                   / CAST(sum(price_retail) FILTER (WHERE price_retail > 0 AND cost > 0) AS DOUBLE)
+       END AS margin
+FROM price_book GROUP BY brand_name, season_code
+"""

@@ -53,3 +53,13 @@ FROM (SELECT *, (row_number() OVER (PARTITION BY source_file ORDER BY row_no) -
       FROM ({SALE_ITEMS}))
 GROUP BY source_file, batch
 """
+
+REPRICING_CONFLICTS = """
+SELECT mdc, list_sort(list(DISTINCT price) FILTER (WHERE price IS NOT NULL)) AS prices,
+       count(*) AS rows,
+       arg_max_null(source_file, (source_file, row_no)) AS winning_file,
+       arg_max_null(row_no, (source_file, row_no)) AS winning_row_no,
+       arg_max_null(price, (source_file, row_no)) AS winning_price
+FROM discount_sheet WHERE mdc IS NOT NULL
+GROUP BY mdc HAVING count(DISTINCT price) >= 2
+"""

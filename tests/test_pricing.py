@@ -46,6 +46,7 @@ CASES = {
     "price_book_quarantine": (pr.price_book_quarantine_job, {"as_of": AS_OF}, sql.PRICE_BOOK_QUARANTINE),
     "price_book_price_patch": (pr.price_book_price_patch_job, {}, sql.PRICE_BOOK_PRICE_PATCH),
     "unlisted_priced_skus": (pr.unlisted_priced_skus_job, {}, sql.UNLISTED_PRICED_SKUS),
+    "price_book_margins": (pr.price_book_margins_job, {}, sql.PRICE_BOOK_MARGINS),
 }
 
 

@@ -18,6 +18,7 @@ START = dt.date(2025, 3, 15)
 CASES = {
     "batch_rows": (rp.batch_rows_job, {}, rsql.BATCH_ROWS, ()),
     "discount_requests": (rp.discount_requests_job, {}, rsql.DISCOUNT_REQUESTS, ("body",)),
+    "repricing_conflicts": (rp.repricing_conflicts_job, {}, rsql.REPRICING_CONFLICTS, ()),
     "sale_items": (rp.sale_items_job, {"start_date": START}, rsql.SALE_ITEMS, ("item",)),
     "sale_requests": (
         rp.sale_requests_job,
