@@ -1,10 +1,12 @@
 """Command line: each daily job as its own command, publishing a new table version.
 
-    spark-submit -m shelfwise.cli price-book --input DIR --target ROOT --as-of 2025-03-15
+    spark-submit shelfwise/cli.py price-book --input DIR --target ROOT --as-of 2025-03-15
     python -m shelfwise.cli store-snapshot --input DIR --target ROOT --as-of 2025-03-15
 
 ``--input`` is the folder of extracts (``<name>.parquet``); ``--target`` is
-the root of the published table. Jobs that update a table read its current
+the root of the published table. ``deliver`` sends a published request
+table through ``--sender module:function``; ``stream --stream NAME`` keeps
+one of the streaming jobs running. Jobs that update a table read its current
 version (or the extract of the same name when none is published yet) and
 publish the next one, so a failed run leaves the current version in place.
 """
@@ -17,11 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from shelfwise.plans import catalog, funnel, pricing, repricing, stock
-from shelfwise.schemas import JOURNEY, PRICE_BOOK
+from shelfwise.plans import catalog, funnel, pricing, repricing, responses, stock
+from shelfwise.schemas import JOURNEY, PRICE_BOOK, REQUESTS, RESPONSES, TABLES
 from shelfwise.session import build_session
 from shelfwise.sinks.publish import publish, read_current
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, stream_path, table_path
+from shelfwise.streaming import jobs as streams
 
 
 def _date(text: str | None) -> dt.date | None:
@@ -76,6 +79,57 @@ def sale_requests(spark: SparkSession, args) -> str:
     return publish(df, args.target)
 
 
+def _load(spec: str):
+    module_name, _, attr = spec.partition(":")
+    module = __import__(module_name, fromlist=[attr])
+    return getattr(module, attr)
+
+
+def deliver(spark: SparkSession, args) -> str:
+    """Send the pending requests of ``--input`` (a published request table) once.
+
+    Replies already published under ``--target`` mark requests as done; the
+    new replies are published as the next version of ``--target``.
+    """
+    requests = read_current(spark, args.input, REQUESTS)
+    if requests is None:
+        raise ValueError(f"no published request table under {args.input}")
+    done = read_current(spark, args.target, RESPONSES)
+    todo = requests if done is None else responses.pending(requests, done)
+    sent = responses.deliver(todo, _load(args.sender))
+    merged = sent if done is None else done.unionByName(sent)
+    return publish(merged, args.target)
+
+
+_STREAMS = {
+    "cost": ("cost_files", lambda spark, args, root: streams.cost_stream(spark, root)),
+    "store-balances": ("store_balances", lambda spark, args, root: streams.store_balances_stream(spark, root)),
+    "funnel": ("funnel_export", lambda spark, args, root: streams.funnel_stream(spark, root)),
+    "request-status": ("api_responses", lambda spark, args, root: streams.request_status_stream(spark, root)),
+    "price-book": (
+        "price_list",
+        lambda spark, args, root: streams.price_book_stream(
+            spark, root, read_table(spark, args.input, "cost_files"), _date(args.as_of)
+        ),
+    ),
+}
+
+
+def stream(spark: SparkSession, args) -> str:
+    """Keep one stream running: ``--stream`` names it, ``--every`` sets the trigger.
+
+    New files of the stream's table under ``--input`` are its input; state
+    and checkpoint live under ``--target``, so a restarted command resumes.
+    """
+    table, make = _STREAMS[args.stream]
+    root = args.target.rstrip("/")
+    job = make(spark, args, f"{root}/state")
+    source = stream_path(spark, table_path(args.input, table), TABLES[table])
+    query = job.start(source, f"{root}/checkpoint", processing_time=args.every)
+    query.awaitTermination()
+    return root
+
+
 COMMANDS = {
     "price-book": price_book,
     "warehouse-snapshot": warehouse_snapshot,
@@ -84,6 +138,8 @@ COMMANDS = {
     "card-requests": card_requests,
     "discount-requests": discount_requests,
     "sale-requests": sale_requests,
+    "deliver": deliver,
+    "stream": stream,
 }
 
 
@@ -96,6 +152,9 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--start-date", help="sale start, yyyy-MM-dd (default: today at UTC+3)")
     parser.add_argument("--partner-id", help="marketplace-B partner id")
     parser.add_argument("--size", type=int, default=None, help="items per request")
+    parser.add_argument("--sender", help="deliver: module:function called as send(kind, request_id, body)")
+    parser.add_argument("--stream", choices=sorted(_STREAMS), help="stream: which stream to run")
+    parser.add_argument("--every", help="stream: trigger interval such as '5 minutes' (default: run once)")
     args = parser.parse_args(argv)
     if args.command == "discount-requests" and args.size is None:
         args.size = repricing.DISCOUNT_BATCH

@@ -54,3 +54,29 @@ def test_jdbc_statements():
     ]
     merge = upsert_statements("book", "stage", ["mdc", "price"], ["mdc"], "ansi")[0]
     assert merge.startswith("MERGE INTO book t USING stage s ON t.mdc = s.mdc")
+
+
+def accept_all(kind, request_id, body):
+    """A sender for the test: every request succeeds."""
+    return 200, '{"successCount":1,"errorCount":0}'
+
+
+def test_deliver_command_sends_only_pending(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    requests = f"{scratch}/requests"
+    cli.main(["discount-requests", "--input", folder, "--target", requests], spark)
+    replies = f"{scratch}/replies"
+    args = ["deliver", "--input", requests, "--target", replies, "--sender", "tests.test_cli:accept_all"]
+    cli.main(args, spark)
+    first = read_current(spark, replies).count()
+    assert first == read_current(spark, requests).count() > 0
+    cli.main(args, spark)
+    assert read_current(spark, replies).count() == first
+
+
+def test_stream_command_runs_once_without_trigger(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    target = f"{scratch}/stream"
+    cli.main(["stream", "--stream", "store-balances", "--input", folder, "--target", target], spark)
+    job = cli.streams.store_balances_stream(spark, f"{target}/state")
+    assert job.state().count() == cli.stock.store_stock_history_job(spark, folder).count()
