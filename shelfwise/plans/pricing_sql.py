@@ -164,3 +164,39 @@ SELECT brand_name, season_code, count(*) AS skus,
        END AS margin
 FROM price_book GROUP BY brand_name, season_code
 """
+
+REPLAY_FROM = "2025-03-01"
+
+_DATED_ROWS = f"""
+SELECT {normalize('p.MDK')} AS mdc, p.Brand AS brand_name, p.Season AS season_code,
+       p.Department AS department_name, p.Class AS mainclass_name,
+       p.Subclass AS subclass_name, p.Intake AS intake,
+       {price_type('p.ReasonforPriceChange')} AS price_type,
+       coalesce(CAST(trunc({money('p.Price')}) AS BIGINT), 0) AS price_retail,
+       CAST(coalesce(c.cost, 0) AS DECIMAL(18,2)) AS cost,
+       p.PricesOnDate AS seen_on
+FROM price_list p LEFT JOIN ({TOP_COST_PER_SKU}) c ON c.MDK = p.MDK
+WHERE p.PricesOnDate >= DATE '{REPLAY_FROM}' AND right(p.PriceZone, 3) = 'ПЗ1'
+  AND p.MDK IS NOT NULL AND p.MDK NOT IN ('YW607-01X')
+  AND {zone_brand('p.PriceZone')} = p.Brand
+"""
+
+PRICE_BOOK_REPLAY = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM range(DATE '{REPLAY_FROM}', DATE '{AS_OF}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+cand AS (
+  SELECT DISTINCT days.day, r.mdc, r.brand_name, r.season_code, r.department_name,
+         r.mainclass_name, r.subclass_name, r.intake, r.price_type, r.price_retail, r.cost
+  FROM days JOIN ({_DATED_ROWS}) r ON r.seen_on >= days.day),
+single AS (
+  SELECT day, mdc FROM cand GROUP BY day, mdc HAVING count(*) = 1),
+last_day AS (SELECT mdc, max(day) AS day FROM single GROUP BY mdc),
+applied AS (
+  SELECT c.mdc, c.brand_name, c.season_code, c.department_name, c.mainclass_name,
+         c.subclass_name, c.intake, c.price_type, c.price_retail, c.cost
+  FROM cand c JOIN last_day l ON l.mdc = c.mdc AND l.day = c.day)
+SELECT b.* FROM price_book b WHERE b.mdc NOT IN (SELECT mdc FROM applied)
+UNION ALL
+SELECT * FROM applied
+"""

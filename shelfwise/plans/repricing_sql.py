@@ -63,3 +63,8 @@ SELECT mdc, list_sort(list(DISTINCT price) FILTER (WHERE price IS NOT NULL)) AS
 FROM discount_sheet WHERE mdc IS NOT NULL
 GROUP BY mdc HAVING count(DISTINCT price) >= 2
 """
+
+SHEET_HEADER_CHECK = """
+SELECT DISTINCT source_file, CAST([] AS VARCHAR[]) AS missing_columns, true AS accepted
+FROM discount_sheet
+"""

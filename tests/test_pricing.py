@@ -43,6 +43,11 @@ CASES = {
     ),
     "price_book_refresh": (pr.price_book_refresh_job, {"as_of": AS_OF}, sql.PRICE_BOOK_REFRESH),
     "price_book_changes": (pr.price_book_changes_job, {"as_of": AS_OF}, sql.PRICE_BOOK_CHANGES),
+    "price_book_replay": (
+        pr.price_book_replay_job,
+        {"start": dt.date(2025, 3, 1), "end": AS_OF},
+        sql.PRICE_BOOK_REPLAY,
+    ),
     "price_book_quarantine": (pr.price_book_quarantine_job, {"as_of": AS_OF}, sql.PRICE_BOOK_QUARANTINE),
     "price_book_price_patch": (pr.price_book_price_patch_job, {}, sql.PRICE_BOOK_PRICE_PATCH),
     "unlisted_priced_skus": (pr.unlisted_priced_skus_job, {}, sql.UNLISTED_PRICED_SKUS),

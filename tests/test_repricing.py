@@ -19,6 +19,7 @@ CASES = {
     "batch_rows": (rp.batch_rows_job, {}, rsql.BATCH_ROWS, ()),
     "discount_requests": (rp.discount_requests_job, {}, rsql.DISCOUNT_REQUESTS, ("body",)),
     "repricing_conflicts": (rp.repricing_conflicts_job, {}, rsql.REPRICING_CONFLICTS, ()),
+    "sheet_header_check": (rp.sheet_header_check_job, {}, rsql.SHEET_HEADER_CHECK, ()),
     "sale_items": (rp.sale_items_job, {"start_date": START}, rsql.SALE_ITEMS, ("item",)),
     "sale_requests": (
         rp.sale_requests_job,
