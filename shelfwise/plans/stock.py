@@ -117,11 +117,12 @@ def late_balance_rows(balances: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_skus_per_store(balances: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_skus_per_store(balances: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per store, the estimated number of distinct SKUs it ever held a balance for.
 
-    HyperLogLog++ sketches merge map-side; ``rsd`` is the relative standard
-    deviation of the estimate.
+    HyperLogLog++ sketches (8,192 registers at the default ``rsd``) merge
+    map-side, so no (store, SKU) pair is ever shuffled; the relative standard
+    deviation of about 1.2 % keeps a 5 % error more than four deviations away.
     """
     return (
         balances.where(F.col("WarehouseNumber").isNotNull())
