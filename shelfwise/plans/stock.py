@@ -117,12 +117,13 @@ def late_balance_rows(balances: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_skus_per_store(balances: DataFrame, rsd: float = 0.015) -> DataFrame:
+def approx_distinct_skus_per_store(balances: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per store, the estimated number of distinct SKUs it ever held a balance for.
 
-    HyperLogLog++ sketches (8,192 registers at the default ``rsd``) merge
+    HyperLogLog++ sketches (16,384 registers at the default ``rsd``) merge
     map-side, so no (store, SKU) pair is ever shuffled; the relative standard
-    deviation of about 1.2 % keeps a 5 % error more than four deviations away.
+    deviation of about 0.8 % keeps a 5 % error six deviations away for every
+    store.
     """
     return (
         balances.where(F.col("WarehouseNumber").isNotNull())
