@@ -1,0 +1 @@
+"""Column expressions for cleaning raw retail text."""

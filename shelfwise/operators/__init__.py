@@ -1,0 +1 @@
+"""Reusable DataFrame operators: upserts, update-only joins, batching, grouping, components."""

@@ -1,0 +1 @@
+"""Writing results: versioned Parquet tables and transactional JDBC loads."""

@@ -1,0 +1 @@
+"""Reading extracts, workbooks and operational databases."""

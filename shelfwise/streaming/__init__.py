@@ -1,0 +1 @@
+"""Streaming versions of the daily jobs."""
