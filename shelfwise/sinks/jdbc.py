@@ -22,9 +22,14 @@ def stage(
     batch_size: int = 10_000,
     num_partitions: int = 8,
 ) -> None:
-    """Insert ``df`` into a fresh staging table, ``num_partitions`` connections at once."""
+    """Insert ``df`` into a fresh staging table, ``num_partitions`` connections at once.
+
+    ``repartition`` (not ``coalesce``) caps the connections: the plan that
+    computes ``df`` keeps its own parallelism and only the insert stage is
+    narrowed.
+    """
     (
-        df.coalesce(num_partitions)
+        df.repartition(num_partitions)
         .write.format("jdbc")
         .options(**options)
         .option("url", url)
