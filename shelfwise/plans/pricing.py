@@ -233,8 +233,6 @@ def sku_lookalike_collisions(price_list: DataFrame, cost_files: DataFrame) -> Da
 
 # ---------------------------------------------------------------- the upsert
 
-_PACKED = "__candidate"
-
 
 def _split_candidates(candidates: DataFrame) -> DataFrame:
     """Per SKU, the lowest and highest candidate row: equal means one variant.
