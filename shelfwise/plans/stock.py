@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 
 from shelfwise.functions.cleaning import parse_quantity
 from shelfwise.operators.grouping import sorted_distinct_array
-from shelfwise.operators.merge import require_rows
+from shelfwise.operators.merge import conform_to, require_rows
+from shelfwise.schemas import STORE_SNAPSHOT, WAREHOUSE_SNAPSHOT
 from shelfwise.sinks.publish import publish
 from shelfwise.sources.tables import read_table
 
@@ -272,8 +273,11 @@ def store_snapshot_refresh_job(
 def publish_store_snapshot(
     spark: SparkSession, folder: str, target_root: str, as_of: dt.date | str | None = None
 ) -> str:
-    """Replace the published store snapshot in one step; returns the new version."""
-    return publish(store_snapshot_refresh_job(spark, folder, as_of), target_root)
+    """Replace the published store snapshot in one step; returns the new version.
+
+    Rows are aligned to the snapshot's declared columns and types first.
+    """
+    return publish(conform_to(store_snapshot_refresh_job(spark, folder, as_of), STORE_SNAPSHOT), target_root)
 
 
 def store_stock_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,8 +331,12 @@ def warehouse_snapshot_refresh_job(
 def publish_warehouse_snapshot(
     spark: SparkSession, folder: str, target_root: str, as_of: dt.date | str | None = None
 ) -> str:
-    """Replace the published warehouse snapshot in one step; returns the new version."""
-    return publish(warehouse_snapshot_refresh_job(spark, folder, as_of), target_root)
+    """Replace the published warehouse snapshot in one step; returns the new version.
+
+    Rows are aligned to the snapshot's declared columns and types first.
+    """
+    snapshot = warehouse_snapshot_refresh_job(spark, folder, as_of)
+    return publish(conform_to(snapshot, WAREHOUSE_SNAPSHOT), target_root)
 
 
 def warehouse_brand_totals_job(
