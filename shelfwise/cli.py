@@ -52,6 +52,10 @@ def store_snapshot(spark: SparkSession, args) -> str:
     return stock.publish_store_snapshot(spark, args.input, args.target, _date(args.as_of))
 
 
+def store_history(spark: SparkSession, args) -> str:
+    return stock.publish_store_history(spark, args.input, args.target)
+
+
 def funnel_backfill(spark: SparkSession, args) -> str:
     journey = _current_or_extract(spark, args.target, args.input, "journey", JOURNEY)
     export = read_table(spark, args.input, "funnel_export")
@@ -134,6 +138,7 @@ COMMANDS = {
     "price-book": price_book,
     "warehouse-snapshot": warehouse_snapshot,
     "store-snapshot": store_snapshot,
+    "store-history": store_history,
     "funnel-backfill": funnel_backfill,
     "card-requests": card_requests,
     "discount-requests": discount_requests,

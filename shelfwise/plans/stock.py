@@ -284,6 +284,16 @@ def store_stock_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return store_stock_history(read_table(spark, folder, "store_balances"))
 
 
+def publish_store_history(spark: SparkSession, folder: str, target_root: str) -> str:
+    """Publish the whole daily store history as a new version, partitioned by day.
+
+    Partitioning by ``date`` lets readers of one day or a range of days
+    prune every other day's files.
+    """
+    history = conform_to(store_stock_history_job(spark, folder), STORE_SNAPSHOT)
+    return publish(history, target_root, partition_by=["date"])
+
+
 def store_stock_deltas_job(spark: SparkSession, folder: str) -> DataFrame:
     return store_stock_deltas(store_stock_history_job(spark, folder))
 

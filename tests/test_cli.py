@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 from shelfwise import cli
 from shelfwise.plans import pricing
@@ -32,6 +34,7 @@ def test_snapshot_and_request_commands(spark, data_root, scratch):
     folder = str(data_root / "sf0.001")
     for command, extra in [
         ("store-snapshot", ["--as-of", "2025-03-15"]),
+        ("store-history", []),
         ("warehouse-snapshot", ["--as-of", "2025-03-15"]),
         ("funnel-backfill", []),
         ("card-requests", []),
@@ -80,3 +83,15 @@ def test_stream_command_runs_once_without_trigger(spark, data_root, scratch):
     cli.main(["stream", "--stream", "store-balances", "--input", folder, "--target", target], spark)
     job = cli.streams.store_balances_stream(spark, f"{target}/state")
     assert job.state().count() == cli.stock.store_stock_history_job(spark, folder).count()
+
+
+def test_store_history_is_partitioned_by_day(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    path = cli.main(["store-history", "--input", folder, "--target", f"{scratch}/h"], spark)
+    day = read_current(spark, f"{scratch}/h").where("date = DATE'2025-03-15'")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(date" in buf.getvalue()
+    assert day.count() == cli.stock.store_snapshot_refresh_job(spark, folder, dt.date(2025, 3, 15)).count()
+    assert path.startswith(f"{scratch}/h/v")
