@@ -8,12 +8,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins and partition counts at
 # run time from real sizes, splits skewed join partitions and coalesces small
-# shuffle outputs; the broadcast threshold is the size check behind every
-# broadcast join AQE chooses.
+# shuffle outputs toward the advisory size; the broadcast threshold is the
+# size check behind every broadcast join AQE chooses. Scan splits and shuffle
+# partitions of 256 MB keep a task's input well inside executor memory while
+# a 100 TB scan still has about 400,000 tasks to spread.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
