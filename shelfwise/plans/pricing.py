@@ -86,6 +86,27 @@ def cost_load_history(cost_files: DataFrame) -> DataFrame:
     return top.select("DateUP", "MDK", "CostRUB", parse_money("CostRUB").alias("cost"))
 
 
+def cost_changes(cost_files: DataFrame) -> DataFrame:
+    """Per raw SKU, each cost load whose top cost differs from the SKU's previous load.
+
+    Built on ``cost_load_history`` (one row per load and SKU), so the window
+    over a SKU holds one row per load it appears in. NULL costs compare as
+    values; a SKU's first load is not a change.
+    """
+    history = cost_load_history(cost_files)
+    w = Window.partitionBy("MDK").orderBy("DateUP")
+    with_prev = history.select(
+        "MDK",
+        "DateUP",
+        "cost",
+        F.lag("DateUP").over(w).alias("prev_DateUP"),
+        F.lag("cost").over(w).alias("prev_cost"),
+    )
+    return with_prev.where(
+        F.col("prev_DateUP").isNotNull() & ~F.col("cost").eqNullSafe(F.col("prev_cost"))
+    ).select("MDK", "DateUP", "prev_DateUP", "cost", "prev_cost")
+
+
 def sku_costs(cost_files: DataFrame, cost_order: str = "raw") -> DataFrame:
     """``(MDK, cost)`` per raw SKU of the newest load, ranked as text or as number."""
     if cost_order == "raw":
@@ -427,6 +448,10 @@ def cost_load_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return cost_load_history(read_table(spark, folder, "cost_files"))
 
 
+def cost_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cost_changes(read_table(spark, folder, "cost_files"))
+
+
 def price_book_rows_job(
     spark: SparkSession, folder: str, as_of: dt.date | str | None = None, cost_order: str = "raw"
 ) -> DataFrame:

@@ -29,6 +29,15 @@ SELECT DateUP, MDK, CostRUB, {money('CostRUB')} AS cost
 FROM (SELECT DateUP, MDK, max(CostRUB) AS CostRUB FROM cost_files GROUP BY DateUP, MDK)
 """
 
+COST_CHANGES = f"""
+SELECT MDK, DateUP, prev_DateUP, cost, prev_cost
+FROM (SELECT MDK, DateUP, cost,
+             lag(DateUP) OVER (PARTITION BY MDK ORDER BY DateUP) AS prev_DateUP,
+             lag(cost) OVER (PARTITION BY MDK ORDER BY DateUP) AS prev_cost
+      FROM ({COST_LOAD_HISTORY}))
+WHERE prev_DateUP IS NOT NULL AND cost IS DISTINCT FROM prev_cost
+"""
+
 PARSE_MONEY = f"""
 SELECT text, {money('text')} AS money
 FROM (SELECT Price AS text FROM price_list UNION SELECT CostRUB FROM cost_files)
