@@ -69,6 +69,10 @@ class BatchLog:
         """Write one micro-batch's result as a new attempt of ``batch_id``."""
         return self._write(df, _BATCH, batch_id)
 
+    def committed_batches(self) -> list[int]:
+        """Ids of the micro-batches with a committed entry."""
+        return sorted(self._committed(_BATCH))
+
     def paths(self) -> list[str]:
         """The newest compacted entry and every committed batch after it."""
         compacted = self._committed(_UPTO)

@@ -114,3 +114,14 @@ def test_compaction_keeps_the_answer(spark, folder, scratch, monkeypatch):
         job.process(balances.where(part), batch_id)
     assert len(job.log.paths()) < len(parts)
     assert _rows(job.state()) == _rows(stock.store_stock_history(balances))
+
+
+def test_many_micro_batches_in_one_run(spark, folder, scratch):
+    balances = read_table(spark, folder, "store_balances")
+    source = f"{scratch}/in_many"
+    parts = [F.pmod(F.hash("MDK", "EndPeriod"), F.lit(4)) == k for k in range(4)]
+    _arrive(spark, balances, source, parts)
+    job = jobs.store_balances_stream(spark, f"{scratch}/state_many")
+    jobs.run_to_end(job, stream_path(spark, source, TABLES["store_balances"], 1), f"{scratch}/ckpt_many")
+    assert len(job.log.committed_batches()) == 4
+    assert _rows(job.state()) == _rows(stock.store_stock_history(balances))
