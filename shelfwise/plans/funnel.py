@@ -48,6 +48,32 @@ def winning_views(export: DataFrame) -> DataFrame:
     )
 
 
+def superseded_rows(export: DataFrame) -> DataFrame:
+    """Usable export rows that a later row for the same card and day overwrites.
+
+    Each row comes with the winning file, row and views, so workbook owners
+    can see which figures never reached the funnel.
+    """
+    usable = with_usable_date(export).where(F.col("day").isNotNull())
+    winners = usable.groupBy("nm_id", "day").agg(
+        F.max(F.struct("source_file", "row_no", "views")).alias("__win")
+    )
+    joined = usable.join(winners, on=["nm_id", "day"])
+    lost = (F.col("source_file") != F.col("__win.source_file")) | (
+        F.col("row_no") != F.col("__win.row_no")
+    )
+    return joined.where(lost).select(
+        "source_file",
+        "row_no",
+        "nm_id",
+        F.col("day").alias("date"),
+        "views",
+        F.col("__win.source_file").alias("winning_file"),
+        F.col("__win.row_no").alias("winning_row_no"),
+        F.col("__win.views").alias("winning_views"),
+    )
+
+
 def backfill_views(journey: DataFrame, export: DataFrame) -> DataFrame:
     """The funnel facts after overwriting views from the export; nothing is inserted.
 
@@ -173,6 +199,10 @@ def publish_funnel_backfill(
     return facts_path, quarantine_path
 
 
+def funnel_export_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return superseded_rows(read_table(spark, folder, "funnel_export"))
+
+
 def funnel_date_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined_rows(read_table(spark, folder, "funnel_export"))
 

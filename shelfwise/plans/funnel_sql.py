@@ -50,3 +50,15 @@ TOP_CARDS_BY_VIEWS = """
 SELECT nm_id, CAST(sum(views) AS DOUBLE) AS views_est FROM journey GROUP BY nm_id
 HAVING sum(views) >= 0.001 * (SELECT sum(views) FROM journey)
 """
+
+FUNNEL_EXPORT_DUPLICATES = f"""
+WITH u AS ({_USABLE}),
+w AS (SELECT nm_id, day, arg_max_null(source_file, (source_file, row_no)) AS wf,
+             arg_max_null(row_no, (source_file, row_no)) AS wr,
+             arg_max_null(views, (source_file, row_no)) AS wv
+      FROM u WHERE day IS NOT NULL GROUP BY nm_id, day)
+SELECT u.source_file, u.row_no, u.nm_id, u.day AS date, u.views,
+       w.wf AS winning_file, w.wr AS winning_row_no, w.wv AS winning_views
+FROM u JOIN w ON w.nm_id = u.nm_id AND w.day = u.day
+WHERE u.source_file <> w.wf OR u.row_no <> w.wr
+"""

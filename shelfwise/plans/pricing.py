@@ -173,6 +173,40 @@ def _projected_rows(
     return projected.distinct() if distinct else projected
 
 
+def price_moves(price_list: DataFrame, excluded: Sequence[str] = EXCLUDED_SKUS) -> DataFrame:
+    """Per SKU and zone-1 zone, each price date whose retail price differs from the previous one.
+
+    Rows are those that feed the price book apart from the date filter. A
+    day's price is the greatest truncated retail price among its rows (rows
+    without a parsable price are left out); ``change`` is the difference to
+    the previous priced day of the same SKU and zone.
+    """
+    rows = price_list.where(
+        F.col("PriceZone").endswith(ZONE_SUFFIX)
+        & F.col("MDK").isNotNull()
+        & ~F.col("MDK").isin(list(excluded))
+    ).where(zone_brand("PriceZone") == F.col("Brand"))
+    priced = rows.select(
+        normalize_sku("MDK").alias("mdc"),
+        F.col("PriceZone").alias("zone"),
+        F.col("PricesOnDate").alias("date"),
+        parse_money("Price").cast("long").alias("price"),
+    ).where(F.col("price").isNotNull() & F.col("date").isNotNull())
+    daily = priced.groupBy("mdc", "zone", "date").agg(F.max("price").alias("price"))
+    w = Window.partitionBy("mdc", "zone").orderBy("date")
+    moves = daily.select(
+        "mdc",
+        "zone",
+        "date",
+        F.lag("date").over(w).alias("prev_date"),
+        "price",
+        F.lag("price").over(w).alias("prev_price"),
+    )
+    return moves.where(
+        F.col("prev_date").isNotNull() & (F.col("price") != F.col("prev_price"))
+    ).withColumn("change", F.col("price") - F.col("prev_price"))
+
+
 def price_book_rows(
     price_list: DataFrame,
     cost_files: DataFrame,
@@ -448,6 +482,10 @@ def cost_load_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return cost_load_history(read_table(spark, folder, "cost_files"))
 
 
+def price_moves_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_moves(read_table(spark, folder, "price_list"))
+
+
 def cost_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return cost_changes(read_table(spark, folder, "cost_files"))
 

@@ -209,3 +209,20 @@ SELECT b.* FROM price_book b WHERE b.mdc NOT IN (SELECT mdc FROM applied)
 UNION ALL
 SELECT * FROM applied
 """
+
+PRICE_MOVES = f"""
+WITH daily AS (
+  SELECT {normalize('MDK')} AS mdc, PriceZone AS zone, PricesOnDate AS date,
+         max(CAST(trunc({money('Price')}) AS BIGINT)) AS price
+  FROM price_list
+  WHERE right(PriceZone, 3) = 'ПЗ1' AND MDK IS NOT NULL AND MDK NOT IN ('YW607-01X')
+    AND {zone_brand('PriceZone')} = Brand
+    AND {money('Price')} IS NOT NULL AND PricesOnDate IS NOT NULL
+  GROUP BY 1, 2, 3),
+moves AS (
+  SELECT mdc, zone, date, lag(date) OVER (PARTITION BY mdc, zone ORDER BY date) AS prev_date,
+         price, lag(price) OVER (PARTITION BY mdc, zone ORDER BY date) AS prev_price
+  FROM daily)
+SELECT mdc, zone, date, prev_date, price, prev_price, price - prev_price AS change
+FROM moves WHERE prev_date IS NOT NULL AND price <> prev_price
+"""

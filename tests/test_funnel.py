@@ -14,6 +14,7 @@ from tests.support import assert_same_rows
 CASES = {
     "funnel_views_backfill": (fn.funnel_views_backfill_job, sql.FUNNEL_VIEWS_BACKFILL),
     "funnel_date_quarantine": (fn.funnel_date_quarantine_job, sql.FUNNEL_DATE_QUARANTINE),
+    "funnel_export_duplicates": (fn.funnel_export_duplicates_job, sql.FUNNEL_EXPORT_DUPLICATES),
     "funnel_unmatched_rows": (fn.funnel_unmatched_rows_job, sql.FUNNEL_UNMATCHED_ROWS),
     "funnel_changed_facts": (fn.funnel_changed_facts_job, sql.FUNNEL_CHANGED_FACTS),
     "journey_daily_totals": (fn.journey_daily_totals_job, sql.JOURNEY_DAILY_TOTALS),

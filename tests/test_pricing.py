@@ -20,6 +20,7 @@ CASES = {
     "top_cost_numeric": (pr.top_cost_numeric_job, {}, sql.TOP_COST_NUMERIC),
     "cost_load_history": (pr.cost_load_history_job, {}, sql.COST_LOAD_HISTORY),
     "cost_changes": (pr.cost_changes_job, {}, sql.COST_CHANGES),
+    "price_moves": (pr.price_moves_job, {}, sql.PRICE_MOVES),
     "parse_money": (cc.parse_money_job, {}, sql.PARSE_MONEY),
     "parse_quantity": (cc.parse_quantity_job, {}, sql.PARSE_QUANTITY),
     "zone_brand": (cc.zone_brand_job, {}, sql.ZONE_BRAND),
