@@ -192,10 +192,11 @@ def publish_funnel_backfill(
     """Write the quarantined rows and then the updated facts as new versions.
 
     The facts become current only when their write commits, so a failed run
-    leaves the previous facts readable.
+    leaves the previous facts readable. They are partitioned by day, so a
+    reader of one day or a range of days prunes the rest.
     """
     quarantine_path = publish(quarantined_rows(export), quarantine_root)
-    facts_path = publish(backfill_views(journey, export), target_root)
+    facts_path = publish(backfill_views(journey, export), target_root, partition_by=["date"])
     return facts_path, quarantine_path
 
 

@@ -49,12 +49,17 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 def read_current(
     spark: SparkSession, root: str, schema: StructType | None = None
 ) -> DataFrame | None:
-    """The newest committed version of a published table, or None if there is none."""
+    """The newest committed version of a published table, or None if there is none.
+
+    With a declared ``schema`` the columns come back in its order, also when
+    the version is partitioned (Spark lists partition columns last).
+    """
     path = current_version(spark, root)
     if path is None:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def new_version_name(tag: str | None = None) -> str:
