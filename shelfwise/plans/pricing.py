@@ -207,6 +207,36 @@ def price_moves(price_list: DataFrame, excluded: Sequence[str] = EXCLUDED_SKUS)
     ).withColumn("change", F.col("price") - F.col("prev_price"))
 
 
+def price_zone_gaps(
+    price_list: DataFrame,
+    price_book: DataFrame,
+    as_of: dt.date | str | None = None,
+    excluded: Sequence[str] = EXCLUDED_SKUS,
+) -> DataFrame:
+    """Book SKUs with current price rows of which none can refresh the book.
+
+    ``reason`` is ``no_zone1_row`` when none of the SKU's rows dated today or
+    later is in zone 1, and ``other_brand_zone`` when its zone-1 rows all name
+    another brand (or none); ``rows`` counts those rows. The book then keeps
+    an older price for the SKU.
+    """
+    current = price_list.where(
+        (F.col("PricesOnDate") >= _as_of(as_of))
+        & F.col("MDK").isNotNull()
+        & ~F.col("MDK").isin(list(excluded))
+    )
+    zone1 = F.coalesce(F.col("PriceZone").endswith(ZONE_SUFFIX), F.lit(False))
+    feeds = zone1 & F.coalesce(zone_brand("PriceZone") == F.col("Brand"), F.lit(False))
+    per_sku = current.groupBy(normalize_sku("MDK").alias("mdc")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(zone1).alias("__zone1"),
+        F.max(feeds).alias("__feeds"),
+    )
+    gaps = per_sku.where(~F.col("__feeds")).join(price_book.select("mdc"), on="mdc", how="left_semi")
+    reason = F.when(F.col("__zone1"), F.lit("other_brand_zone")).otherwise(F.lit("no_zone1_row"))
+    return gaps.select("mdc", reason.alias("reason"), "rows")
+
+
 def price_book_rows(
     price_list: DataFrame,
     cost_files: DataFrame,
@@ -482,6 +512,13 @@ def cost_load_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return cost_load_history(read_table(spark, folder, "cost_files"))
 
 
+def price_zone_gaps_job(
+    spark: SparkSession, folder: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    price_list, book = _tables(spark, folder, "price_list", "price_book")
+    return price_zone_gaps(price_list, book, as_of)
+
+
 def price_moves_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_moves(read_table(spark, folder, "price_list"))
 

@@ -226,3 +226,16 @@ moves AS (
 SELECT mdc, zone, date, prev_date, price, prev_price, price - prev_price AS change
 FROM moves WHERE prev_date IS NOT NULL AND price <> prev_price
 """
+
+PRICE_ZONE_GAPS = f"""
+WITH per_sku AS (
+  SELECT {normalize('MDK')} AS mdc, count(*) AS rows,
+         bool_or(coalesce(right(PriceZone, 3) = 'ПЗ1', false)) AS zone1,
+         bool_or(coalesce(right(PriceZone, 3) = 'ПЗ1', false)
+                 AND coalesce({zone_brand('PriceZone')} = Brand, false)) AS feeds
+  FROM price_list
+  WHERE PricesOnDate >= DATE '{AS_OF}' AND MDK IS NOT NULL AND MDK NOT IN ('YW607-01X')
+  GROUP BY 1)
+SELECT mdc, CASE WHEN zone1 THEN 'other_brand_zone' ELSE 'no_zone1_row' END AS reason, rows
+FROM per_sku WHERE NOT feeds AND mdc IN (SELECT mdc FROM price_book)
+"""

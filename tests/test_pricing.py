@@ -21,6 +21,7 @@ CASES = {
     "cost_load_history": (pr.cost_load_history_job, {}, sql.COST_LOAD_HISTORY),
     "cost_changes": (pr.cost_changes_job, {}, sql.COST_CHANGES),
     "price_moves": (pr.price_moves_job, {}, sql.PRICE_MOVES),
+    "price_zone_gaps": (pr.price_zone_gaps_job, {"as_of": AS_OF}, sql.PRICE_ZONE_GAPS),
     "parse_money": (cc.parse_money_job, {}, sql.PARSE_MONEY),
     "parse_quantity": (cc.parse_quantity_job, {}, sql.PARSE_QUANTITY),
     "zone_brand": (cc.zone_brand_job, {}, sql.ZONE_BRAND),
