@@ -158,7 +158,6 @@ def _sum_stock(rows: DataFrame) -> DataFrame:
 
 def store_balances_stream(spark: SparkSession, state_root: str) -> StreamJob:
     """Daily store snapshots kept current as balance rows arrive, late rows included."""
-
     return StreamJob(spark, state_root, STOCK_LOG, stock.store_stock_history, _sum_stock)
 
 
@@ -210,7 +209,8 @@ def funnel_stream(spark: SparkSession, state_root: str) -> StreamJob:
 
 
 def funnel_stream_answer(job: StreamJob, journey: DataFrame) -> DataFrame:
-    return update_matched(journey, job.state().select("nm_id", "date", "views"), funnel.KEYS, ["views"])
+    winners = job.state().select("nm_id", "date", "views")
+    return update_matched(journey, winners, funnel.KEYS, ["views"])
 
 
 # ---------------------------------------------------------------- request status
