@@ -32,6 +32,15 @@ JOBS = {
     "sale_requests": (repricing.sale_requests_job, {"partner_id": "p1", "start_date": AS_OF}),
     "response_errors": (responses.response_errors_job, {}),
     "pending_requests": (responses.pending_requests_job, {"partner_id": "p1", "start_date": AS_OF}),
+    "price_moves": (pricing.price_moves_job, {}),
+    "cost_changes": (pricing.cost_changes_job, {}),
+    "price_zone_gaps": (pricing.price_zone_gaps_job, {"as_of": AS_OF}),
+    "price_book_changes": (pricing.price_book_changes_job, {"as_of": AS_OF}),
+    "price_book_margins": (pricing.price_book_margins_job, {}),
+    "stock_cover_by_brand": (stock.stock_cover_by_brand_job, {}),
+    "funnel_export_duplicates": (funnel.funnel_export_duplicates_job, {}),
+    "repricing_conflicts": (repricing.repricing_conflicts_job, {}),
+    "batch_rows": (repricing.batch_rows_job, {}),
 }
 
 
