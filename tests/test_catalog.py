@@ -31,6 +31,7 @@ def _cards(spark, rows):
 
 
 def test_split_models_golden(spark):
+    # Made-up cards for the test.
     cards = _cards(
         spark,
         [
@@ -53,6 +54,7 @@ def test_split_models_golden(spark):
 
 
 def test_bad_ids_fail_consolidation_and_are_quarantined(spark):
+    # Made-up cards with deliberately broken ids.
     cards = _cards(spark, [("M1-01", "11", "100"), ("M1-02", "1x", "90"), ("M1-03", " 7 ", "9" * 20)])
     bad = sorted(tuple(r) for r in cat.card_id_check(cards).collect())
     assert bad == [("M1-02", "1x", "90"), ("M1-03", " 7 ", "9" * 20)]

@@ -35,6 +35,7 @@ D14, D15 = dt.date(2025, 1, 14), dt.date(2025, 1, 15)
 
 
 def _golden(spark):
+    # Made-up funnel facts and export rows for the test.
     journey = spark.createDataFrame(
         [("11", D14, 1, 5, None), ("11", D15, 2, 6, None), ("12", D14, 3, 7, None)], JOURNEY
     )

@@ -13,6 +13,7 @@ from shelfwise.operators.merge import (
     upsert_whole_row,
 )
 
+# Made-up book rows and source rows for the test.
 TARGET = [("A", 1, "old"), ("B", 2, "old"), ("C", 3, "old")]
 SOURCE = [("A", 10), ("B", None), ("D", 40)]
 

@@ -85,6 +85,7 @@ HA = "\u0425"  # Cyrillic capital Ha
 
 
 def _golden_inputs(spark):
+    # Made-up price rows and cost loads for the test.
     prices = _price_list(
         spark,
         [
@@ -154,6 +155,7 @@ def _book(spark, rows):
 
 
 def test_refresh_quarantines_and_is_idempotent(spark):
+    # Made-up price rows, costs and book for the test.
     prices = _price_list(
         spark,
         [
@@ -192,6 +194,7 @@ def _replay_by_days(spark, prices, costs, book, start, end):
 
 
 def test_replay_equals_daily_runs(spark):
+    # Made-up price history for the test.
     rows = []
     for k in range(12):
         for d in range(0, 20, 3 + k % 4):

@@ -75,6 +75,7 @@ def test_discount_single_row_golden(spark):
 
 
 def test_missing_columns_named(spark):
+    # Made-up sheet without two required columns.
     sheet = spark.createDataFrame([("f", 1, 5, 7)], "source_file string, row_no long, nm_id long, price long")
     with pytest.raises(ValueError, match="mdc, discount"):
         rp.discount_requests(sheet)
@@ -93,6 +94,7 @@ def test_positions_span_blocks_and_restore_order(spark):
 
 
 def test_sale_items_golden(spark):
+    # Made-up sale sheet rows for the test.
     rows = [
         ("f", 1, "m", "007", 1000.0, "800"),
         ("f", 2, "m", "S2", 500.0, ""),
@@ -136,6 +138,7 @@ def _responses(spark, rows):
 
 
 def test_response_counts_golden(spark):
+    # Made-up marketplace replies for the test.
     responses = _responses(
         spark,
         [
@@ -175,6 +178,7 @@ def test_delivery_records_every_request_even_when_send_fails(spark):
 
 
 def test_request_status_prefers_latest_then_greatest_status(spark):
+    # Made-up replies for the test.
     responses = _responses(
         spark,
         [

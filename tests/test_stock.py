@@ -53,6 +53,7 @@ def _balances(spark, rows):
 
 
 def test_store_snapshot_golden(spark):
+    # Made-up balance rows for the test.
     balances = _balances(
         spark,
         [
@@ -89,6 +90,7 @@ def test_empty_snapshot_keeps_published_version(spark, scratch):
 
 
 def test_warehouse_snapshot_stamps_run_date_and_refuses_empty(spark, scratch):
+    # Made-up warehouse rows for the test.
     row = ["x"] * 16
     rows = []
     for d, q in [("2025-01-14", "1"), ("2025-01-15", "1 200"), ("2025-01-16", "6,5")]:
