@@ -39,6 +39,30 @@ def column_bounds(
     return row["lo"], row["hi"]
 
 
+def read_options(
+    url: str,
+    table: str,
+    options: Mapping[str, str],
+    partition_column: str | None = None,
+    bounds: tuple[object, object] | None = None,
+    num_partitions: int = 8,
+    fetch_size: int = 10_000,
+) -> dict[str, str]:
+    """The reader options for one table: split into ranges when bounds are known."""
+    out = {**options, "url": url, "dbtable": table, "fetchsize": str(fetch_size)}
+    if partition_column and bounds and None not in bounds:
+        lo, hi = bounds
+        out.update(
+            {
+                "partitionColumn": partition_column,
+                "lowerBound": str(lo),
+                "upperBound": str(hi),
+                "numPartitions": str(num_partitions),
+            }
+        )
+    return out
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -54,23 +78,11 @@ def read_jdbc(
     task. Rows outside the probed bounds still land in the first or last
     range, so none are lost.
     """
-    reader = (
-        spark.read.format("jdbc")
-        .options(**options)
-        .option("url", url)
-        .option("dbtable", table)
-        .option("fetchsize", str(fetch_size))
-    )
+    bounds = None
     if partition_column:
-        lo, hi = column_bounds(spark, url, table, partition_column, options)
-        if lo is not None and hi is not None:
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(lo))
-                .option("upperBound", str(hi))
-                .option("numPartitions", str(num_partitions))
-            )
-    return reader.load()
+        bounds = column_bounds(spark, url, table, partition_column, options)
+    opts = read_options(url, table, options, partition_column, bounds, num_partitions, fetch_size)
+    return spark.read.format("jdbc").options(**opts).load()
 
 
 def extract_sources(

@@ -48,6 +48,18 @@ def test_snapshot_and_request_commands(spark, data_root, scratch):
     assert read_current(spark, f"{scratch}/funnel-backfill").count() == journey.count()
 
 
+def test_jdbc_read_options():
+    from shelfwise.sources.jdbc import read_options
+
+    base = {"user": "u", "driver": "org.example.Driver"}
+    split = read_options("jdbc:x", "t", base, "EndPeriod", ("2025-01-01", "2025-03-31"), 16)
+    assert split["partitionColumn"] == "EndPeriod" and split["numPartitions"] == "16"
+    assert (split["lowerBound"], split["upperBound"]) == ("2025-01-01", "2025-03-31")
+    assert split["user"] == "u" and split["dbtable"] == "t"
+    whole = read_options("jdbc:x", "t", base, "EndPeriod", (None, None))
+    assert "partitionColumn" not in whole
+
+
 def test_jdbc_statements():
     assert replace_statements("t", "s", ["a", "b"]) == ["DELETE FROM t", "INSERT INTO t (a, b) SELECT a, b FROM s"]
     pg = upsert_statements("book", "stage", ["mdc", "price"], ["mdc"], "postgresql")
