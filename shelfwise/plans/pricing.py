@@ -253,6 +253,16 @@ def price_book_rows(
     return _clean(rows)
 
 
+def rows_with_costs(
+    price_list: DataFrame,
+    costs: DataFrame,
+    as_of: dt.date | str | None = None,
+    excluded: Sequence[str] = EXCLUDED_SKUS,
+) -> DataFrame:
+    """``price_book_rows`` with the per-SKU costs ``(MDK, cost)`` already computed."""
+    return _clean(_projected_rows(price_list, costs, as_of, excluded))
+
+
 def price_book_candidates(
     price_list: DataFrame,
     cost_files: DataFrame,

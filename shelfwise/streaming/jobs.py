@@ -37,7 +37,7 @@ from shelfwise.operators.merge import update_matched
 from shelfwise.plans import funnel, pricing, stock
 from shelfwise.plans.responses import OK_STATUS
 from shelfwise.schemas import PRICE_BOOK, TABLES
-from shelfwise.session import work_dir
+from shelfwise.session import checkpoint_root, work_dir
 from shelfwise.sources.tables import read_table, stream_path, table_path
 from shelfwise.streaming.log import BatchLog
 
@@ -277,11 +277,15 @@ def price_book_stream(
 
     The log holds distinct candidate rows; the book is the upsert of the
     candidates over the whole stream, so an SKU whose candidates disagree is
-    quarantined even if its first candidate was seen alone.
+    quarantined even if its first candidate was seen alone. Each SKU's cost
+    of the newest load is computed once when the stream starts and kept in
+    the checkpoint folder, instead of once per micro-batch.
     """
+    checkpoint_root(spark)
+    costs = pricing.sku_costs(cost_files).checkpoint()
 
     def candidates(rows: DataFrame) -> DataFrame:
-        return pricing.price_book_rows(rows, cost_files, as_of).distinct()
+        return pricing.rows_with_costs(rows, costs, as_of).distinct()
 
     return StreamJob(spark, state_root, PRICE_BOOK, candidates, lambda rows: rows.distinct())
 
