@@ -14,6 +14,8 @@ both sides, so no key can skew it.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +133,10 @@ def top_cards_by_views(journey: DataFrame, share: float = 0.001) -> DataFrame:
     """
     total = journey.agg(F.sum("views")).scalar()
     per_card = journey.groupBy("nm_id").agg(F.sum("views").alias("v"))
-    return per_card.where(F.col("v") >= F.lit(share) * total).select(
+    # Compare in whole numbers (v * den >= total * num) so the boundary is exact.
+    ratio = Fraction(str(share)).limit_denominator(10**9)
+    threshold = F.col("v") * F.lit(ratio.denominator) >= total * F.lit(ratio.numerator)
+    return per_card.where(threshold).select(
         "nm_id", F.col("v").cast("double").alias("views_est")
     )
 
