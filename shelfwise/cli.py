@@ -18,11 +18,22 @@ import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.plans import catalog, funnel, pricing, repricing, responses, stock
-from shelfwise.schemas import JOURNEY, PRICE_BOOK, REQUESTS, RESPONSES, TABLES
+from shelfwise.schemas import (
+    DISCOUNT_SHEET,
+    FUNNEL_EXPORT,
+    JOURNEY,
+    PRICE_BOOK,
+    REQUESTS,
+    RESPONSES,
+    SALE_SHEET,
+    TABLES,
+)
 from shelfwise.session import build_session
 from shelfwise.sinks.publish import publish, read_current
+from shelfwise.sources import workbooks
 from shelfwise.sources.tables import read_table, stream_path, table_path
 from shelfwise.streaming import jobs as streams
 
@@ -56,9 +67,24 @@ def store_history(spark: SparkSession, args) -> str:
     return stock.publish_store_history(spark, args.input, args.target)
 
 
+def _checked_sheets(spark: SparkSession, folder: str, required, headers, schema):
+    """Repricing workbooks under ``folder``; fails naming each file's missing columns."""
+    report = repricing.sheet_header_report(
+        workbooks.sheet_headers(spark, folder, workbooks.REPRICE_SHEET), required
+    ).where(~F.col("accepted"))
+    bad = report.limit(20).collect()
+    if bad:
+        detail = "; ".join(f"{r.source_file}: {', '.join(r.missing_columns)}" for r in bad)
+        raise ValueError(f"workbooks lack required columns: {detail}")
+    return workbooks.read_repricing_workbooks(spark, folder, headers, schema)
+
+
 def funnel_backfill(spark: SparkSession, args) -> str:
     journey = _current_or_extract(spark, args.target, args.input, "journey", JOURNEY)
-    export = read_table(spark, args.input, "funnel_export")
+    if args.workbooks:
+        export = workbooks.read_funnel_workbooks(spark, args.workbooks, FUNNEL_EXPORT)
+    else:
+        export = read_table(spark, args.input, "funnel_export")
     facts, _ = funnel.publish_funnel_backfill(
         spark, journey, export, args.target, f"{args.target.rstrip('/')}_quarantine"
     )
@@ -70,10 +96,25 @@ def card_requests(spark: SparkSession, args) -> str:
 
 
 def discount_requests(spark: SparkSession, args) -> str:
+    if args.workbooks:
+        sheet = _checked_sheets(
+            spark, args.workbooks, repricing.DISCOUNT_COLUMNS, workbooks.DISCOUNT_HEADERS, DISCOUNT_SHEET
+        )
+        return publish(repricing.discount_requests(sheet, args.size), args.target)
     return publish(repricing.discount_requests_job(spark, args.input, args.size), args.target)
 
 
 def sale_requests(spark: SparkSession, args) -> str:
+    if args.workbooks:
+        sheet = _checked_sheets(
+            spark, args.workbooks, repricing.SALE_COLUMNS, workbooks.SALE_HEADERS, SALE_SHEET
+        )
+        start = _date(args.start_date)
+        if args.size:
+            df = repricing.sale_requests_sized(sheet, args.partner_id, start, args.size)
+        else:
+            df = repricing.sale_requests(sheet, args.partner_id, start)
+        return publish(df, args.target)
     if args.size:
         df = repricing.sale_requests_sized_job(
             spark, args.input, args.partner_id, _date(args.start_date), args.size
@@ -152,6 +193,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="shelfwise")
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("--input", required=True, help="folder of <name>.parquet extracts")
+    parser.add_argument("--workbooks", help="read sheets from this folder of .xlsx workbooks instead")
     parser.add_argument("--target", required=True, help="root of the published table")
     parser.add_argument("--as-of", help="run date, yyyy-MM-dd (default: today)")
     parser.add_argument("--start-date", help="sale start, yyyy-MM-dd (default: today at UTC+3)")

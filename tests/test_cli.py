@@ -4,12 +4,15 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
+
 from shelfwise import cli
 from shelfwise.plans import pricing
 from shelfwise.schemas import PRICE_BOOK
 from shelfwise.sinks.jdbc import replace_statements, upsert_statements
 from shelfwise.sinks.publish import committed_versions, read_current
 from shelfwise.sources.tables import read_table
+from tests.support import write_xlsx
 
 
 def _rows(df):
@@ -107,3 +110,21 @@ def test_store_history_is_partitioned_by_day(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(date" in buf.getvalue()
     assert day.count() == cli.stock.store_snapshot_refresh_job(spark, folder, dt.date(2025, 3, 15)).count()
     assert path.startswith(f"{scratch}/h/v")
+
+
+def test_commands_read_workbooks(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    # Made-up discount and sale workbooks, one of them without a required column.
+    write_xlsx(f"{scratch}/disc/a.xlsx", "main", [["mdc", "nm_id", "price", "discount"], ["A", 1, 100, 5], ["B", 2, 200, 10]])
+    out = cli.main(["discount-requests", "--input", folder, "--workbooks", f"{scratch}/disc", "--target", f"{scratch}/dr"], spark)
+    body = read_current(spark, f"{scratch}/dr").collect()[0].body
+    assert body == '{"data":[{"nmID":1,"price":100,"discount":5},{"nmID":2,"price":200,"discount":10}]}'
+    assert out.startswith(f"{scratch}/dr/v")
+    write_xlsx(f"{scratch}/disc/b.xlsx", "main", [["nm_id", "price"], [3, 300]])
+    with pytest.raises(ValueError, match="b.xlsx: mdc, discount"):
+        cli.main(["discount-requests", "--input", folder, "--workbooks", f"{scratch}/disc", "--target", f"{scratch}/dr"], spark)
+    write_xlsx(f"{scratch}/sale/s.xlsx", "main", [["mdc", "nm_id", "price", "sale_price"], ["A", "007", 10.5, "8"]])
+    cli.main(["sale-requests", "--input", folder, "--workbooks", f"{scratch}/sale", "--target", f"{scratch}/sr",
+              "--partner-id", "p1", "--start-date", "2025-03-15"], spark)
+    req = read_current(spark, f"{scratch}/sr").collect()[0]
+    assert req.request_id == "sale:s.xlsx#1" and '"parent_sku":"007"' in req.body
