@@ -13,7 +13,7 @@ from shelfwise.functions import cleaning as c
 
 NBSP = "\u00a0"  # no-break space
 MONEY = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)")
-QUANTITY = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?")
+QUANTITY = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def money(s):
