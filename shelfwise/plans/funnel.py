@@ -18,6 +18,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfwise.functions.cleaning import iso_date
 from shelfwise.operators.merge import update_matched
@@ -102,6 +103,25 @@ def changed_facts(journey: DataFrame, export: DataFrame) -> DataFrame:
     )
 
 
+def journey_gaps(facts: DataFrame) -> DataFrame:
+    """Per card, each run of days missing between two days that have facts.
+
+    ``lag`` over the card's days ordered by date (one shuffle on nm_id, a
+    window partition holds one row per day of one card); a gap is reported
+    as its first and last missing day and its length, not day by day.
+    """
+    days = facts.select("nm_id", "date").distinct()
+    w = Window.partitionBy("nm_id").orderBy("date")
+    with_prev = days.withColumn("__prev", F.lag("date").over(w))
+    gaps = with_prev.where(F.datediff("date", "__prev") > 1)
+    return gaps.select(
+        "nm_id",
+        F.date_add("__prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "__prev") - 1).cast("long").alias("missing_days"),
+    )
+
+
 def daily_totals(facts: DataFrame) -> DataFrame:
     """Per day: cards and the sums of views, clicks and orders (NULL when all NULL)."""
     return facts.groupBy("date").agg(
@@ -223,6 +243,10 @@ def funnel_changed_facts_job(spark: SparkSession, folder: str) -> DataFrame:
     return changed_facts(journey, export)
 
 
+def journey_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return journey_gaps(read_table(spark, folder, "journey"))
+
+
 def journey_daily_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_totals(funnel_views_backfill_job(spark, folder))
 

@@ -62,3 +62,12 @@ SELECT u.source_file, u.row_no, u.nm_id, u.day AS date, u.views,
 FROM u JOIN w ON w.nm_id = u.nm_id AND w.day = u.day
 WHERE u.source_file <> w.wf OR u.row_no <> w.wr
 """
+
+JOURNEY_GAPS = """
+SELECT nm_id, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date - prev - 1 AS BIGINT) AS missing_days
+FROM (SELECT nm_id, date, lag(date) OVER (PARTITION BY nm_id ORDER BY date) AS prev
+      FROM (SELECT DISTINCT nm_id, date FROM journey))
+WHERE date - prev > 1
+"""

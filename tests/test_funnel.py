@@ -18,6 +18,7 @@ CASES = {
     "funnel_unmatched_rows": (fn.funnel_unmatched_rows_job, sql.FUNNEL_UNMATCHED_ROWS),
     "funnel_changed_facts": (fn.funnel_changed_facts_job, sql.FUNNEL_CHANGED_FACTS),
     "journey_daily_totals": (fn.journey_daily_totals_job, sql.JOURNEY_DAILY_TOTALS),
+    "journey_gaps": (fn.journey_gaps_job, sql.JOURNEY_GAPS),
     "card_conversion": (fn.card_conversion_job, sql.CARD_CONVERSION),
     "approx_top_cards_by_views": (fn.approx_top_cards_by_views_job, sql.TOP_CARDS_BY_VIEWS),
 }
