@@ -119,3 +119,26 @@ def test_lookalikes_and_price_types(spark):
     out = df.select(c.normalize_sku("s").alias("n"), c.price_type_decode("s").alias("t")).collect()
     assert out[0].n == "ABX-0xx"
     assert [r.t for r in out[1:]] == ["Clearance", "красный ценник", None]
+
+
+NUMBERS = [
+    # text, money, quantity
+    (f"1{NBSP}299,90", Decimal("1299.90"), None),
+    ("1 200", None, 1200.0),
+    (f"1{NBSP}200", Decimal("1200.00"), 1200.0),
+    ("12,345", Decimal("12.35"), None),
+    ("1,299.90", None, None),
+    ("-5.5", Decimal("-5.50"), -5.5),
+    ("1e3", None, 1000.0),
+    ("", None, 0.0),
+    ("NaN", None, None),
+    ("1d", None, None),
+    ("1_000", None, None),
+    (None, None, None),
+]
+
+
+def test_number_table(spark):
+    df = spark.createDataFrame([(t,) for t, _, _ in NUMBERS], "s string")
+    got = df.select(c.parse_money("s").alias("m"), c.parse_quantity("s").alias("q")).collect()
+    assert [(r.m, r.q) for r in got] == [(m, q) for _, m, q in NUMBERS]
