@@ -465,6 +465,36 @@ def unlisted_priced_skus(price_book: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def card_price_coverage(
+    price_book: DataFrame, cards: DataFrame, discount_sheet: DataFrame
+) -> DataFrame:
+    """Per brand: book SKUs, those with a marketplace card, with a discount row, with both.
+
+    SKUs match as exact text. Cards and discount rows are reduced to their
+    distinct SKU codes before the joins, so a hot SKU adds one row per side.
+    """
+    carded = cards.select(F.col("vendor_code").alias("mdc")).distinct().withColumn("__card", F.lit(True))
+    listed = (
+        discount_sheet.where(F.col("mdc").isNotNull())
+        .select("mdc")
+        .distinct()
+        .withColumn("__sheet", F.lit(True))
+    )
+    book = price_book.select("mdc", "brand_name")
+    flags = book.join(carded, on="mdc", how="left").join(listed, on="mdc", how="left")
+    has_card = F.col("__card").isNotNull()
+    has_sheet = F.col("__sheet").isNotNull()
+    per_brand = flags.groupBy("brand_name").agg(
+        F.count(F.lit(1)).alias("skus"),
+        F.count_if(has_card).alias("with_card"),
+        F.count_if(has_sheet).alias("with_discount_row"),
+        F.count_if(has_card & has_sheet).alias("with_both"),
+    )
+    return per_brand.withColumn(
+        "card_share", F.col("with_card").cast("double") / F.col("skus").cast("double")
+    )
+
+
 def approx_price_quantiles_by_brand(price_book: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per brand, the approximate median and 90th percentile of retail price.
 
@@ -606,5 +636,10 @@ def price_book_margins_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_book_margins(read_table(spark, folder, "price_book"))
 
 
+def card_price_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    book, cards, sheet = _tables(spark, folder, "price_book", "cards", "discount_sheet")
+    return card_price_coverage(book, cards, sheet)
+
+
 def approx_price_quantiles_by_brand_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_price_quantiles_by_brand(read_table(spark, folder, "price_book"))

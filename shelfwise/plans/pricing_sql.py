@@ -239,3 +239,17 @@ WITH per_sku AS (
 SELECT mdc, CASE WHEN zone1 THEN 'other_brand_zone' ELSE 'no_zone1_row' END AS reason, rows
 FROM per_sku WHERE NOT feeds AND mdc IN (SELECT mdc FROM price_book)
 """
+
+CARD_PRICE_COVERAGE = """
+WITH flags AS (
+  SELECT b.brand_name,
+         b.mdc IN (SELECT vendor_code FROM cards) AS has_card,
+         b.mdc IN (SELECT mdc FROM discount_sheet WHERE mdc IS NOT NULL) AS has_sheet
+  FROM price_book b)
+SELECT brand_name, count(*) AS skus,
+       count(*) FILTER (WHERE has_card) AS with_card,
+       count(*) FILTER (WHERE has_sheet) AS with_discount_row,
+       count(*) FILTER (WHERE has_card AND has_sheet) AS with_both,
+       CAST(count(*) FILTER (WHERE has_card) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS card_share
+FROM flags GROUP BY brand_name
+"""

@@ -55,6 +55,7 @@ CASES = {
     "price_book_price_patch": (pr.price_book_price_patch_job, {}, sql.PRICE_BOOK_PRICE_PATCH),
     "unlisted_priced_skus": (pr.unlisted_priced_skus_job, {}, sql.UNLISTED_PRICED_SKUS),
     "price_book_margins": (pr.price_book_margins_job, {}, sql.PRICE_BOOK_MARGINS),
+    "card_price_coverage": (pr.card_price_coverage_job, {}, sql.CARD_PRICE_COVERAGE),
 }
 
 
