@@ -457,6 +457,35 @@ def price_book_price_patch(price_book: DataFrame, discount_sheet: DataFrame) ->
     )
 
 
+def discount_vs_book(price_book: DataFrame, discount_sheet: DataFrame) -> DataFrame:
+    """Per SKU of the discount workbooks, the winning sheet price against the book's price.
+
+    The winning row is the one a price patch would apply (greatest
+    (source_file, row_no)); ``book_price`` is NULL for SKUs the book lacks and
+    ``difference`` is NULL when either price is.
+    """
+    winners = (
+        discount_sheet.where(F.col("mdc").isNotNull())
+        .groupBy("mdc")
+        .agg(F.max(F.struct("source_file", "row_no", "price")).alias("__win"))
+        .select(
+            "mdc",
+            F.col("__win.price").alias("sheet_price"),
+            F.col("__win.source_file").alias("source_file"),
+            F.col("__win.row_no").alias("row_no"),
+        )
+    )
+    book = price_book.select("mdc", F.col("price_retail").alias("book_price"))
+    return winners.join(book, on="mdc", how="left").select(
+        "mdc",
+        "book_price",
+        "sheet_price",
+        (F.col("sheet_price") - F.col("book_price")).alias("difference"),
+        "source_file",
+        "row_no",
+    )
+
+
 def unlisted_priced_skus(price_book: DataFrame, cards: DataFrame) -> DataFrame:
     """Price-book SKUs that no marketplace card carries as its vendor code."""
     listed = cards.select(F.col("vendor_code").alias("mdc")).distinct()
@@ -627,6 +656,11 @@ def price_book_price_patch_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_book_price_patch(book, sheet)
 
 
+def discount_vs_book_job(spark: SparkSession, folder: str) -> DataFrame:
+    book, sheet = _tables(spark, folder, "price_book", "discount_sheet")
+    return discount_vs_book(book, sheet)
+
+
 def unlisted_priced_skus_job(spark: SparkSession, folder: str) -> DataFrame:
     book, cards = _tables(spark, folder, "price_book", "cards")
     return unlisted_priced_skus(book, cards)

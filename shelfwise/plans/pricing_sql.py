@@ -253,3 +253,14 @@ SELECT brand_name, count(*) AS skus,
        CAST(count(*) FILTER (WHERE has_card) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS card_share
 FROM flags GROUP BY brand_name
 """
+
+DISCOUNT_VS_BOOK = """
+WITH w AS (
+  SELECT mdc, arg_max_null(price, (source_file, row_no)) AS sheet_price,
+         arg_max_null(source_file, (source_file, row_no)) AS source_file,
+         arg_max_null(row_no, (source_file, row_no)) AS row_no
+  FROM discount_sheet WHERE mdc IS NOT NULL GROUP BY mdc)
+SELECT w.mdc, b.price_retail AS book_price, w.sheet_price,
+       w.sheet_price - b.price_retail AS difference, w.source_file, w.row_no
+FROM w LEFT JOIN price_book b ON b.mdc = w.mdc
+"""

@@ -53,6 +53,7 @@ CASES = {
     ),
     "price_book_quarantine": (pr.price_book_quarantine_job, {"as_of": AS_OF}, sql.PRICE_BOOK_QUARANTINE),
     "price_book_price_patch": (pr.price_book_price_patch_job, {}, sql.PRICE_BOOK_PRICE_PATCH),
+    "discount_vs_book": (pr.discount_vs_book_job, {}, sql.DISCOUNT_VS_BOOK),
     "unlisted_priced_skus": (pr.unlisted_priced_skus_job, {}, sql.UNLISTED_PRICED_SKUS),
     "price_book_margins": (pr.price_book_margins_job, {}, sql.PRICE_BOOK_MARGINS),
     "card_price_coverage": (pr.card_price_coverage_job, {}, sql.CARD_PRICE_COVERAGE),
