@@ -41,6 +41,9 @@ JOBS = {
     "funnel_export_duplicates": (funnel.funnel_export_duplicates_job, {}),
     "repricing_conflicts": (repricing.repricing_conflicts_job, {}),
     "batch_rows": (repricing.batch_rows_job, {}),
+    "card_price_coverage": (pricing.card_price_coverage_job, {}),
+    "discount_vs_book": (pricing.discount_vs_book_job, {}),
+    "journey_gaps": (funnel.journey_gaps_job, {}),
 }
 
 
