@@ -98,6 +98,30 @@ def merge_requests(models: DataFrame) -> DataFrame:
     )
 
 
+def merge_preview(cards: DataFrame) -> DataFrame:
+    """Each card a merge request would move: its model, the bundle it leaves and the target.
+
+    Models are those of ``split_models``; the target is the model's smallest
+    bundle. Cards already in the target stay out; a card without a bundle
+    moves from NULL. Per model only the target and the bundle count are
+    aggregated (no arrays), then joined back to the model's cards.
+    """
+    typed = typed_cards(cards).select("md", "nm_id", "bundle_id").distinct()
+    targets = (
+        typed.groupBy("md")
+        .agg(
+            F.min("bundle_id").alias("to_bundle"),
+            F.count_distinct("bundle_id").alias("__bundles"),
+        )
+        .where(F.col("__bundles") > 1)
+        .select("md", "to_bundle")
+    )
+    moves = typed.join(targets, on="md")
+    return moves.where(~F.col("bundle_id").eqNullSafe(F.col("to_bundle"))).select(
+        "md", "nm_id", F.col("bundle_id").alias("from_bundle"), "to_bundle"
+    )
+
+
 def card_groups(cards: DataFrame) -> DataFrame:
     """Cards linked through shared models and shared bundles, however long the chain.
 
@@ -140,5 +164,9 @@ def card_merge_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     return merge_requests(split_models(read_table(spark, folder, "cards")))
 
 
+def bundle_merge_preview_job(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_preview(read_table(spark, folder, "cards"))
+
+
 def card_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     return card_groups(read_table(spark, folder, "cards"))

@@ -44,3 +44,12 @@ SELECT 'merge' AS kind, 'merge:' || md AS request_id, CAST(len(nm_ids) AS BIGINT
        CAST(to_json({{'targetIMT': list_min(bundle_ids), 'nmIDs': nm_ids}}) AS VARCHAR) AS body
 FROM ({SPLIT_MODELS})
 """
+
+BUNDLE_MERGE_PREVIEW = f"""
+WITH c AS (SELECT DISTINCT md, nm_id, bundle_id FROM ({_BASE})),
+t AS (SELECT md, min(bundle_id) AS to_bundle FROM c GROUP BY md
+      HAVING count(DISTINCT bundle_id) > 1)
+SELECT c.md, c.nm_id, c.bundle_id AS from_bundle, t.to_bundle
+FROM c JOIN t ON t.md = c.md
+WHERE c.bundle_id IS DISTINCT FROM t.to_bundle
+"""

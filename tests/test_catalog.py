@@ -15,6 +15,7 @@ CASES = {
     "card_id_check": (cat.card_id_check_job, sql.CARD_ID_CHECK, ()),
     "bundle_mixed_models": (cat.bundle_mixed_models_job, sql.BUNDLE_MIXED_MODELS, ()),
     "card_merge_requests": (cat.card_merge_requests_job, sql.CARD_MERGE_REQUESTS, ("body",)),
+    "bundle_merge_preview": (cat.bundle_merge_preview_job, sql.BUNDLE_MERGE_PREVIEW, ()),
 }
 
 
