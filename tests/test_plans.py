@@ -44,6 +44,7 @@ JOBS = {
     "card_price_coverage": (pricing.card_price_coverage_job, {}),
     "discount_vs_book": (pricing.discount_vs_book_job, {}),
     "journey_gaps": (funnel.journey_gaps_job, {}),
+    "bundle_merge_preview": (catalog.bundle_merge_preview_job, {}),
 }
 
 
