@@ -23,6 +23,7 @@ TABLES = [
     "sale_sheet",
     "price_book",
     "api_responses",
+    "documents",
 ]
 
 
