@@ -128,13 +128,13 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     chunks = spark.read.parquet(path)
-    # One row for each shard: their number is that of the writing tasks.
+    # One small row for each shard, as many as there were writing tasks, so they can be broadcast.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
     docs = chunks.mapInArrow(run, "shard int, doc_id long, start long, n_tokens long, ids binary")
-    return docs.join(shards, "shard").select(
+    return docs.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"
     )
 
