@@ -29,6 +29,7 @@ from shelfwise.llm.columns import read
 from shelfwise.llm.worker import small_batches
 
 DOCS_PER_LANGUAGE = 1000
+MOST_LANGUAGES = 500
 BYTES_AT_ONCE = 4 << 20
 MOST_LETTERS = 128
 MOST_CELLS = 6_000_000
@@ -69,8 +70,12 @@ class Model:
 
 
 def draw(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` documents of each language, chosen by a hash of the id."""
+    """About ``per_language`` documents of each language, chosen by a hash of the id.
+
+    Only the ``MOST_LANGUAGES`` languages with the most documents are learned.
+    """
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    counts = F.broadcast(counts.orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("rows") < per_language * (1 << 30)
     return labelled.join(counts, "lang").where(chance).select("lang", "text")
 
