@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -167,36 +167,48 @@ def views_forecast(
     """Daily views per card for the ``horizon_days`` after the history ends.
 
     The forecast is a level times a weekday factor. The level is the card's
-    mean daily views over its last ``level_days`` days of history; the
+    mean daily views over the last ``level_days`` days of the history; the
     weekday factor is the card's mean views on that weekday over the last
     ``season_days`` days divided by its mean over those days (1 when the card
-    has no views on record). Days without a view count are skipped. Cards
-    with no views at all in the level window get no forecast.
+    has no views on record). Days without a view count are skipped.
+
+    Every card of the facts gets a forecast for every day. A card without
+    counted days in the level window is forecast at its mean over the season
+    window, or else over all its days; one that never had a count gets NULL.
+
+    The facts are read once: a row per card and weekday holds all sums, and a
+    card has at most seven of them.
     """
     last = facts.agg(F.max("date")).scalar()
-    recent = facts.where(
-        (F.col("date") > F.date_sub(last, season_days)) & F.col("views").isNotNull()
-    ).withColumn("weekday", F.dayofweek("date"))
-    in_level = F.col("date") > F.date_sub(last, level_days)
-    per_card = recent.groupBy("nm_id").agg(
-        F.avg(F.when(in_level, F.col("views"))).alias("level"),
-        F.avg("views").alias("season_mean"),
+    windows = {
+        "level": F.col("date") > F.date_sub(last, level_days),
+        "season": F.col("date") > F.date_sub(last, season_days),
+        "ever": F.lit(True),
+    }
+    views = F.col("views").cast("double")
+    per_weekday = facts.groupBy("nm_id", F.dayofweek("date").alias("weekday")).agg(
+        *[F.sum(F.when(inside, views)).alias(f"{name}_views") for name, inside in windows.items()],
+        *[F.count(F.when(inside, views)).alias(f"{name}_days") for name, inside in windows.items()],
     )
-    per_weekday = recent.groupBy("nm_id", "weekday").agg(F.avg("views").alias("weekday_mean"))
-    days = per_card.where(F.col("level").isNotNull()).select(
-        "nm_id",
-        "level",
-        "season_mean",
-        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("date"),
-    ).withColumn("weekday", F.dayofweek("date"))
-    joined = days.join(per_weekday, on=["nm_id", "weekday"], how="left")
+
+    def mean(name: str) -> Column:
+        days = F.sum(f"{name}_days")
+        return F.when(days > 0, F.sum(f"{name}_views") / days)
+
+    weekday_mean = F.when(F.col("season_days") > 0, F.col("season_views") / F.col("season_days"))
+    per_card = per_weekday.groupBy("nm_id").agg(
+        F.coalesce(mean("level"), mean("season"), mean("ever")).alias("level"),
+        mean("season").alias("season_mean"),
+        F.map_from_entries(F.collect_list(F.struct("weekday", weekday_mean.alias("mean")))).alias("weekdays"),
+    )
+    days = per_card.select(
+        "*", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("date")
+    )
+    on_weekday = F.try_element_at("weekdays", F.dayofweek("date"))
     factor = F.when(
-        (F.col("season_mean") > 0) & F.col("weekday_mean").isNotNull(),
-        F.col("weekday_mean") / F.col("season_mean"),
+        (F.col("season_mean") > 0) & on_weekday.isNotNull(), on_weekday / F.col("season_mean")
     ).otherwise(F.lit(1.0))
-    return joined.select(
-        "nm_id", "date", (F.col("level") * factor).alias("views_forecast")
-    )
+    return days.select("nm_id", "date", (F.col("level") * factor).alias("views_forecast"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -144,10 +144,16 @@ def stockout_risk(
     ``1 - cover / horizon`` clipped to [0, 1]: 1 means out of stock already,
     0 means the stock lasts the horizon. ``retail_at_risk`` values the units
     the store is expected to miss within the horizon at book retail prices.
+
+    Every SKU-store pair of the history has a row, scored from its latest
+    balance, however old. If that balance is unknown, so are the score and
+    the figures that follow from it.
     """
     latest_day = history.agg(F.max("date")).scalar()
-    recent = history.where(F.col("date") > F.date_sub(latest_day, lookback_days))
-    deltas = store_stock_deltas(recent)
+    recent = F.col("date") > F.date_sub(latest_day, lookback_days)
+    # A fall counts if both of its days lie in the window.
+    seen = F.when(F.date_sub("date", 1) > F.date_sub(latest_day, lookback_days), F.col("delta"))
+    deltas = store_stock_deltas(history).withColumn("delta", F.when(recent, seen))
     per_pair = deltas.groupBy("mdc", "store_number").agg(
         F.max_by("eop_u", "date").alias("units"),
         F.max("date").alias("last_date"),
@@ -157,15 +163,15 @@ def stockout_risk(
         F.count("delta").alias("observed_days"),
     )
     cover = F.when(F.col("daily_outflow") > 0, F.col("units") / F.col("daily_outflow"))
-    units = F.coalesce(F.col("units"), F.lit(0))
+    units = F.col("units")
     score = (
-        F.when(units <= 0, F.lit(1.0))
+        F.when(units.isNull(), F.lit(None).cast("double"))
+        .when(units <= 0, F.lit(1.0))
         .when(cover.isNull(), F.lit(0.0))
         .otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - cover / horizon_days)))
     )
-    shortfall = F.greatest(
-        F.coalesce(F.col("daily_outflow"), F.lit(0.0)) * horizon_days - units, F.lit(0.0)
-    )
+    missing = F.coalesce(F.col("daily_outflow"), F.lit(0.0)) * horizon_days - units
+    shortfall = F.when(units.isNotNull(), F.greatest(missing, F.lit(0.0)))
     scored = per_pair.select(
         "mdc",
         "store_number",
@@ -174,7 +180,7 @@ def stockout_risk(
         F.col("daily_outflow"),
         cover.alias("days_of_cover"),
         score.alias("risk_score"),
-        ((units <= 0) | F.coalesce(cover < horizon_days, F.lit(False))).alias(
+        F.when(units.isNotNull(), (units <= 0) | F.coalesce(cover < horizon_days, F.lit(False))).alias(
             "stockout_within_horizon"
         ),
         shortfall.alias("expected_short_units"),

@@ -88,16 +88,16 @@ def _forecast_by_pandas(facts: pd.DataFrame, horizon=7, level_days=14, season_da
     last = facts["date"].max()
     out = {}
     for nm, g in facts.groupby("nm_id"):
+        ever = g["views"].mean()
         g = g[(g["date"] > last - dt.timedelta(days=season_days)) & g["views"].notna()]
         lvl = g[g["date"] > last - dt.timedelta(days=level_days)]["views"]
-        if lvl.empty:
-            continue
-        level, season_mean = lvl.mean(), g["views"].mean()
+        season_mean = g["views"].mean()
+        level = next((x for x in (lvl.mean(), season_mean, ever) if x == x), None)
         for k in range(1, horizon + 1):
             day = last + dt.timedelta(days=k)
             same = g[g["date"].map(lambda d: d.weekday()) == day.weekday()]["views"]
             factor = same.mean() / season_mean if season_mean > 0 and not same.empty else 1.0
-            out[(nm, day)] = level * factor
+            out[(nm, day)] = None if level is None else level * factor
     return out
 
 
@@ -108,8 +108,9 @@ def test_views_forecast_matches_brute_force(spark, data_root):
     expected = _forecast_by_pandas(pdf)
     got = {(r.nm_id, r.date): r.views_forecast for r in fn.views_forecast(facts).collect()}
     assert set(got) == set(expected)
+    assert {card for card, _ in got} == set(pdf["nm_id"])
     for key, value in expected.items():
-        assert got[key] == pytest.approx(value, rel=1e-9, abs=1e-9)
+        assert got[key] == (value if value is None else pytest.approx(value, rel=1e-9, abs=1e-9))
 
 
 def test_views_forecast_beats_flat_mean_on_held_out_week(spark):

@@ -135,6 +135,16 @@ def test_stockout_risk_scores(spark):
     assert not got["S"].stockout_within_horizon and got["S"].risk_score == 0.0
 
 
+def test_stockout_risk_covers_every_pair_and_leaves_unknown_stock_unscored(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    history = st.store_stock_history_job(spark, folder)
+    risk = st.stockout_risk(history, st.read_table(spark, folder, "price_book"))
+    pairs = history.select("mdc", "store_number").distinct().count()
+    assert risk.count() == pairs
+    assert risk.where("units is null").count() > 0
+    assert risk.where("(units is null) != (risk_score is null)").count() == 0
+
+
 def test_stock_cover_by_brand_matches_pandas(spark, data_root):
     folder = str(data_root / "sf0.01")
     book = st.read_table(spark, folder, "price_book")
