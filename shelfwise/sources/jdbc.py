@@ -10,17 +10,19 @@ number of concurrent connections the database sees.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The source tables of the daily jobs and the column each read is split on.
-SOURCE_TABLES = {
-    "price_list": ("dbo.TablePricing", "PricesOnDate"),
-    "cost_files": ("dbo.TableCostFiles", "DateUP"),
-    "warehouse_stock": ("dbo.DailyRemaining28Major", "Date"),
-    "store_balances": ("dbo.BalancesDaysWarehouses", "EndPeriod"),
-    "cards": ("wb.cards", None),
-}
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """Where a table lives, and the column on which its read is split into ranges."""
+
+    url: str
+    table: str
+    split_column: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 def column_bounds(
@@ -85,15 +87,11 @@ def read_jdbc(
     return spark.read.format("jdbc").options(**opts).load()
 
 
-def extract_sources(
-    spark: SparkSession,
-    url: str,
-    options: Mapping[str, str],
-    tables: Mapping[str, tuple[str, str | None]] = SOURCE_TABLES,
-    num_partitions: int = 8,
+def read_jdbc_tables(
+    spark: SparkSession, tables: Mapping[str, JdbcTable], num_partitions: int = 8
 ) -> dict[str, DataFrame]:
-    """Lazy DataFrames of every source table, each split for a parallel read."""
+    """Lazy DataFrames of tables that may live in different databases."""
     return {
-        name: read_jdbc(spark, url, table, options, column, num_partitions)
-        for name, (table, column) in tables.items()
+        name: read_jdbc(spark, at.url, at.table, at.options, at.split_column, num_partitions)
+        for name, at in tables.items()
     }
