@@ -119,18 +119,22 @@ def sku_costs(cost_files: DataFrame, cost_order: str = "raw") -> DataFrame:
 # ---------------------------------------------------------------- price rows
 
 
-def _zone_rows(
-    price_list: DataFrame, since: Column, excluded: Sequence[str]
-) -> DataFrame:
-    """Zone-1 price rows dated ``since`` or later whose zone names their own brand."""
+def own_zone_rows(price_list: DataFrame, excluded: Sequence[str] = EXCLUDED_SKUS) -> DataFrame:
+    """Zone-1 price rows, of any date, whose zone names their own brand."""
     return price_list.where(
-        (F.col("PricesOnDate") >= since)
-        & F.col("PriceZone").endswith(ZONE_SUFFIX)
+        F.col("PriceZone").endswith(ZONE_SUFFIX)
         & F.col("MDK").isNotNull()
         & ~F.col("MDK").isin(list(excluded))
     ).where(zone_brand("PriceZone") == F.col("Brand"))
 
 
+def _zone_rows(
+    price_list: DataFrame, since: Column, excluded: Sequence[str]
+) -> DataFrame:
+    """Own-brand zone-1 price rows dated ``since`` or later."""
+    return own_zone_rows(price_list, excluded).where(F.col("PricesOnDate") >= since)
+
+
 def _project(priced: DataFrame, *extra: Column) -> DataFrame:
     return priced.select(
         *[F.col(src).alias(dst) for dst, src in _DESCRIPTIVE.items()],
@@ -181,12 +185,7 @@ def price_moves(price_list: DataFrame, excluded: Sequence[str] = EXCLUDED_SKUS)
     without a parsable price are left out); ``change`` is the difference to
     the previous priced day of the same SKU and zone.
     """
-    rows = price_list.where(
-        F.col("PriceZone").endswith(ZONE_SUFFIX)
-        & F.col("MDK").isNotNull()
-        & ~F.col("MDK").isin(list(excluded))
-    ).where(zone_brand("PriceZone") == F.col("Brand"))
-    priced = rows.select(
+    priced = own_zone_rows(price_list, excluded).select(
         normalize_sku("MDK").alias("mdc"),
         F.col("PriceZone").alias("zone"),
         F.col("PricesOnDate").alias("date"),

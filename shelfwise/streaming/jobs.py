@@ -267,35 +267,29 @@ def request_status_answer(job: StreamJob) -> DataFrame:
 # ---------------------------------------------------------------- price book
 
 
-def price_book_stream(
-    spark: SparkSession,
-    state_root: str,
-    cost_files: DataFrame,
-    as_of: dt.date | str | None = None,
-) -> StreamJob:
-    """Price book candidates kept as price rows arrive; costs are read whole.
+def price_book_stream(spark: SparkSession, state_root: str) -> StreamJob:
+    """The distinct price rows that can feed the price book, kept as they arrive.
 
-    The log holds distinct candidate rows; the book is the upsert of the
-    candidates over the whole stream, so an SKU whose candidates disagree is
-    quarantined even if its first candidate was seen alone. Each SKU's cost
-    of the newest load is computed once when the stream starts and kept in
-    the checkpoint folder, instead of once per micro-batch.
+    Costs and the run date are applied when the book is asked for, so a newer
+    cost load or a later day gives the same book as a daily run over all rows.
     """
-    checkpoint_root(spark)
-    costs = pricing.sku_costs(cost_files).checkpoint()
 
-    def candidates(rows: DataFrame) -> DataFrame:
-        return pricing.rows_with_costs(rows, costs, as_of).distinct()
+    def distinct_rows(rows: DataFrame) -> DataFrame:
+        return pricing.own_zone_rows(rows).distinct()
 
-    return StreamJob(spark, state_root, PRICE_BOOK, candidates, lambda rows: rows.distinct())
+    return StreamJob(spark, state_root, TABLES["price_list"], distinct_rows, lambda rows: rows.distinct())
 
 
-def price_book_stream_answer(job: StreamJob, book: DataFrame) -> DataFrame:
-    return pricing.apply_candidates(book, job.state())
+def price_book_stream_answer(
+    job: StreamJob, cost_files: DataFrame, book: DataFrame, as_of: dt.date | str | None = None
+) -> DataFrame:
+    return pricing.price_book_refresh(job.state(), cost_files, book, as_of)
 
 
-def price_book_stream_quarantine(job: StreamJob) -> DataFrame:
-    return pricing.quarantined_candidates(job.state())
+def price_book_stream_quarantine(
+    job: StreamJob, cost_files: DataFrame, as_of: dt.date | str | None = None
+) -> DataFrame:
+    return pricing.quarantined_candidates(pricing.price_book_rows(job.state(), cost_files, as_of))
 
 
 # ---------------------------------------------------------------- registered runs
@@ -338,8 +332,8 @@ def request_status_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def price_book_stream_refresh_job(
     spark: SparkSession, folder: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    costs = read_table(spark, folder, "cost_files")
     job = _run_table(
-        spark, folder, "price_list", "price_stream", lambda r: price_book_stream(spark, r, costs, as_of)
+        spark, folder, "price_list", "price_stream", lambda r: price_book_stream(spark, r)
     )
-    return price_book_stream_answer(job, read_table(spark, folder, "price_book"))
+    costs, book = read_table(spark, folder, "cost_files"), read_table(spark, folder, "price_book")
+    return price_book_stream_answer(job, costs, book, as_of)

@@ -91,16 +91,19 @@ def test_price_book_stream_quarantines_over_whole_stream(spark, folder, scratch)
     prices = read_table(spark, folder, "price_list")
     costs = read_table(spark, folder, "cost_files")
     book = read_table(spark, folder, "price_book")
+    older = costs.where(F.col("DateUP") < F.lit(dt.date(2025, 3, 31)))
     cut = F.col("PricesOnDate") < F.lit(dt.date(2025, 3, 25))
     as_of = dt.date(2025, 3, 15)
     job = _run_in_two_stops(
         spark, scratch, "price_list", prices, cut, ~cut,
-        lambda r: jobs.price_book_stream(spark, r, costs, as_of),
+        lambda r: jobs.price_book_stream(spark, r),
     )
-    assert _rows(jobs.price_book_stream_answer(job, book)) == _rows(
-        pricing.price_book_refresh(prices, costs, book, as_of)
-    )
-    assert _rows(jobs.price_book_stream_quarantine(job)) == _rows(
+    # The same state answers for the cost load before and for the newest one.
+    for load in (older, costs):
+        assert _rows(jobs.price_book_stream_answer(job, load, book, as_of)) == _rows(
+            pricing.price_book_refresh(prices, load, book, as_of)
+        )
+    assert _rows(jobs.price_book_stream_quarantine(job, costs, as_of)) == _rows(
         pricing.quarantined_candidates(pricing.price_book_rows(prices, costs, as_of))
     )
 
