@@ -55,6 +55,18 @@ def price_book(spark: SparkSession, args) -> str:
     return publish(pricing.apply_candidates(book, candidates), args.target)
 
 
+def price_patch(spark: SparkSession, args) -> str:
+    """Publish the book with the retail prices of the discount workbooks."""
+    book = _current_or_extract(spark, args.target, args.input, "price_book", PRICE_BOOK)
+    if args.workbooks:
+        sheet = _checked_sheets(
+            spark, args.workbooks, repricing.DISCOUNT_COLUMNS, workbooks.DISCOUNT_HEADERS, DISCOUNT_SHEET
+        )
+    else:
+        sheet = read_table(spark, args.input, "discount_sheet")
+    return publish(pricing.price_book_price_patch(book, sheet), args.target)
+
+
 def warehouse_snapshot(spark: SparkSession, args) -> str:
     return stock.publish_warehouse_snapshot(spark, args.input, args.target, _date(args.as_of))
 
@@ -67,21 +79,30 @@ def store_history(spark: SparkSession, args) -> str:
     return stock.publish_store_history(spark, args.input, args.target)
 
 
-def _checked_sheets(spark: SparkSession, folder: str, required, headers, schema):
-    """Repricing workbooks under ``folder``; fails naming each file's missing columns."""
-    report = repricing.sheet_header_report(
-        workbooks.sheet_headers(spark, folder, workbooks.REPRICE_SHEET), required
-    ).where(~F.col("accepted"))
-    bad = report.limit(20).collect()
+def _check_headers(spark: SparkSession, folder: str, sheet: str, required, header_row: int = 0) -> None:
+    """Fail naming every workbook under ``folder`` that lacks a column, and its missing columns."""
+    headers = workbooks.sheet_headers(spark, folder, sheet, header_row)
+    bad = repricing.sheet_header_report(headers, required).where(~F.col("accepted")).collect()
     if bad:
         detail = "; ".join(f"{r.source_file}: {', '.join(r.missing_columns)}" for r in bad)
         raise ValueError(f"workbooks lack required columns: {detail}")
+
+
+def _checked_sheets(spark: SparkSession, folder: str, required, headers, schema):
+    _check_headers(spark, folder, workbooks.REPRICE_SHEET, required)
     return workbooks.read_repricing_workbooks(spark, folder, headers, schema)
 
 
 def funnel_backfill(spark: SparkSession, args) -> str:
     journey = _current_or_extract(spark, args.target, args.input, "journey", JOURNEY)
     if args.workbooks:
+        _check_headers(
+            spark,
+            args.workbooks,
+            workbooks.FUNNEL_SHEET,
+            workbooks.FUNNEL_REQUIRED,
+            workbooks.FUNNEL_HEADER_ROW,
+        )
         export = workbooks.read_funnel_workbooks(spark, args.workbooks, FUNNEL_EXPORT)
     else:
         export = read_table(spark, args.input, "funnel_export")
@@ -153,9 +174,7 @@ _STREAMS = {
     "request-status": ("api_responses", lambda spark, args, root: streams.request_status_stream(spark, root)),
     "price-book": (
         "price_list",
-        lambda spark, args, root: streams.price_book_stream(
-            spark, root, read_table(spark, args.input, "cost_files"), _date(args.as_of)
-        ),
+        lambda spark, args, root: streams.price_book_stream(spark, root),
     ),
 }
 
@@ -177,6 +196,7 @@ def stream(spark: SparkSession, args) -> str:
 
 COMMANDS = {
     "price-book": price_book,
+    "price-patch": price_patch,
     "warehouse-snapshot": warehouse_snapshot,
     "store-snapshot": store_snapshot,
     "store-history": store_history,

@@ -74,6 +74,9 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) ->
     commits. Older versions stay readable.
     """
     path = f"{root.rstrip('/')}/{new_version_name()}"
+    if partition_by:
+        # Rows of a partition meet in few tasks, large ones in several: few files, none too large.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -11,6 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfwise.operators.merge import require_columns
 from shelfwise.schemas import TABLES
 
 
@@ -21,8 +22,14 @@ def table_path(folder: str, name: str) -> str:
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Read one extract with its declared schema (no inference, full pushdown)."""
-    return spark.read.schema(schema or TABLES[name]).parquet(table_path(folder, name))
+    """Read one extract with its declared schema, which the whole plan can rely on.
+
+    Fails naming every declared column that the extract lacks; Spark would
+    otherwise fill it with NULLs without a word.
+    """
+    declared, path = schema or TABLES[name], table_path(folder, name)
+    require_columns(spark.read.parquet(path).columns, declared.names, f"table {name}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -190,3 +190,12 @@ def test_request_status_prefers_latest_then_greatest_status(spark):
     )
     got = {r.request_id: (r.attempts, r.last_status, r.succeeded) for r in rs.request_status(responses).collect()}
     assert got == {"r1": (2, None, True), "r2": (2, 500, False)}
+
+
+def test_missing_columns_fail_the_jobs_that_need_them(spark, data_root, scratch):
+    sheet = spark.read.parquet(str(data_root / "sf0.001" / "discount_sheet.parquet"))
+    sheet.drop("mdc", "discount").write.parquet(f"{scratch}/discount_sheet.parquet")
+    with pytest.raises(ValueError, match="mdc, discount"):
+        rp.discount_requests_job(spark, scratch)
+    report = rp.sheet_header_check_job(spark, scratch).collect()
+    assert report and all(r.missing_columns == ["mdc", "discount"] and not r.accepted for r in report)
