@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -81,7 +80,7 @@ class PrefixCounter:
         vocabulary, known, longest = self._vocabulary, self._pairs.get, self._longest
         counts, last = [0], [""]
         for end in range(1, len(coded) + 1):
-            for start in range(max(0, end - longest), end):
+            for start in range(end - 1, max(-1, end - longest - 1), -1):
                 token = coded[start:end]
                 if token in vocabulary:
                     pair = (last[start], token)
@@ -137,22 +136,20 @@ class PrefixCounter:
             counts.extend(base + n for n in self._later[part][1:])
         return counts
 
-    def count(self, text: str | None) -> int:
-        """Tokens of the whole text."""
-        first, *later = parts(text or "")
-        return self._first[first][-1] + sum(counts[-1] for counts in map(self._later.__getitem__, later))
-
-    def longest_prefix(self, text: str | None, budget: int) -> int:
-        """Characters of the longest prefix that has at most ``budget`` tokens."""
-        first, *later = parts(text or "")
+    def measure(self, text: str | None, budget: int) -> tuple[int, int]:
+        """Tokens of a text, and characters of its longest prefix with at most ``budget`` of them."""
+        text = text or ""
+        first, *later = parts(text)
         counted = [self._first[first], *map(self._later.__getitem__, later)]
-        totals = list(accumulate((counts[-1] for counts in counted), initial=0))
-        full = bisect_right(totals, budget) - 1
-        length = len(first) + sum(len(part) + 1 for part in later[: full - 1]) if full else 0
-        if full == len(counted):
-            return length
-        rest = budget - totals[full]
-        return length + max(i for i, count in enumerate(counted[full]) if count <= rest)
+        total = sum([counts[-1] for counts in counted])
+        if total <= budget:
+            return total, len(text)
+        length, rest = 0, budget
+        for counts in counted:
+            if counts[-1] > rest:
+                break
+            length, rest = length + len(counts) - 1, rest - counts[-1]
+        return total, length + max(i for i, count in enumerate(counts) if count <= rest)
 
 
 def prefix_counter(tokenizer_file: str) -> PrefixCounter:
@@ -170,12 +167,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counter(tokenizer_file)
         for batch in small_batches(batches, "text"):
-            texts = batch.column("text").to_pylist()
+            measured = [counter.measure(text, budget) for text in batch.column("text").to_pylist()]
             columns = [
                 batch.column("doc_id"),
                 batch.column("n_bytes"),
-                pa.array([counter.count(text) for text in texts], pa.int64()),
-                pa.array([counter.longest_prefix(text, budget) for text in texts], pa.int64()),
+                pa.array([tokens for tokens, _ in measured], pa.int64()),
+                pa.array([characters for _, characters in measured], pa.int64()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens", "budget_chars"])
 

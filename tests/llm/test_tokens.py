@@ -36,7 +36,8 @@ def test_counts_of_every_prefix(vocabulary, encode):
         exact = [len(library(text[:i])) for i in range(len(text) + 1)]
         assert counter.prefix_counts(text) == exact
         for budget in range(6):
-            assert counter.longest_prefix(text, budget) == max(i for i, n in enumerate(exact) if n <= budget)
+            longest = max(i for i, n in enumerate(exact) if n <= budget)
+            assert counter.measure(text, budget) == (exact[-1], longest)
 
 
 def test_token_counts_of_odd_rows(docs, no_docs, vocabulary, encode):
