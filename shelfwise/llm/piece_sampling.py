@@ -7,8 +7,9 @@ each piece in proportion to the weight that flows through it. The random numbers
 are a hash of the seed, the document's id and the place in the text, so the same
 document gets the same segmentation on any cluster and after any retry.
 
-Pieces never continue across a single space, so the lattice falls into parts that
-are filtered once per worker; drawing is vectorised over all parts of a batch.
+Pieces never continue across a single space, so the lattice falls into parts. The
+distinct parts of a batch are filtered side by side, and drawing is vectorised over
+all its parts.
 
 Spaces are written as U+2581, and a leading one is added as SentencePiece does.
 Characters without a piece, U+2581 itself among them, become byte pieces, so
@@ -17,9 +18,9 @@ Characters without a piece, U+2581 itself among them, become byte pieces, so
 
 from __future__ import annotations
 
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import read
-from shelfwise.llm.words import PartCache, parts, tokenizer_path
+from shelfwise.llm.words import parts, tokenizer_path
 from shelfwise.llm.worker import small_batches, worker_state
 
 SPACE = "▁"
 # Bytes of characters without a piece stand in the lattice as private-use letters.
 BYTE_LETTER = 0xF0000
-MOST_EDGES = 16_000_000
+LETTER_BITS = 21
+LATTICE_LETTERS = 1 << 20
 SMALLEST = 1e-200
 
 
@@ -45,6 +47,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class Spelling(dict):
+    """How each character is written in the lattice, for ``str.translate``."""
+
+    def __init__(self, letters: set[str]):
+        super().__init__({ord(" "): SPACE})
+        self.letters = letters - {SPACE}
+
+    def __missing__(self, code: int) -> str:
+        letter = chr(code)
+        if letter not in self.letters:
+            letter = "".join(chr(BYTE_LETTER + byte) for byte in letter.encode())
+        self[code] = letter
+        return letter
+
+
 class PieceSampler:
     """Samples and decodes segmentations with the pieces of a SentencePiece model.
 
@@ -65,78 +82,92 @@ class PieceSampler:
         self.pieces = {
             model.id_to_piece(i): (i, (rank + 2) ** -sharpness) for rank, i in enumerate(ranked)
         }
-        self.letters = {piece for piece in self.pieces if len(piece) == 1}
+        self.spelling = Spelling({piece for piece in self.pieces if len(piece) == 1})
         self.text_of = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.pieces.items()}
         self.text_of |= {i: bytes([byte]) for byte, i in self.bytes.items()}
         rare = (len(ranked) + 2) ** -sharpness
         self.pieces |= {chr(BYTE_LETTER + byte): (i, rare) for byte, i in self.bytes.items()}
         self.longest = max(map(len, self.pieces))
-        # Endings of pieces too, so that a search to the left knows when to stop.
-        endings = {piece[i:]: (-1, 0.0) for piece in self.pieces for i in range(1, len(piece))}
-        self.endings = endings | self.pieces
-        # Edges of all lattices, each leading from a node back to an earlier one.
-        self.reach = np.empty(0)  # the node's number plus the share of its edges up to this one
-        self.piece, self.origin = array("i"), array("i")
-        self.nodes = 0
-        self._start_filtering()
-        self.last_node = PartCache(self._filter)
-
-    def _start_filtering(self) -> None:
-        """What is known of new lattices until their shares are worked out."""
-        self.reached, self.total, self.edges, self.added = array("d"), array("d"), array("i"), []
-
-    def _spell(self, part: str) -> str:
-        spelled = []
-        for letter in part:
-            if letter == " ":
-                spelled.append(SPACE)
-            elif letter != SPACE and letter in self.letters:
-                spelled.append(letter)
-            else:
-                spelled += [chr(BYTE_LETTER + byte) for byte in letter.encode()]
-        return "".join(spelled)
-
-    def _filter(self, part: str) -> int:
-        """Forward-filter one part after a space and store its lattice; returns its last node."""
-        text, ending = self._spell(" " + part), self.endings.get
-        base = self.nodes + len(self.total) - 1
-        self.added.append(part)
-        reached, pieces, origin = self.reached.append, self.piece.append, self.origin.append
-        weight = [1.0]
-        for end in range(1, len(text) + 1):
-            total, before = 0.0, len(self.piece)
-            for start in range(end - 1, -1, -1):
-                found = ending(text[start:end])
-                if not found:
-                    break
-                if found[0] >= 0:
-                    total += weight[start] * found[1]
-                    reached(total)
-                    pieces(found[0])
-                    origin(base + start if start else -1)
-            weight.append(total)
-            self.total.append(total)
-            self.edges.append(len(self.piece) - before)
-            if total < SMALLEST:  # only ratios among the last weights matter
-                weight[-self.longest :] = [w / SMALLEST for w in weight[-self.longest :]]
-        return base + len(text)
-
-    def _settle(self) -> tuple[int, int]:
-        """Work out the shares of new lattices; returns the edges and nodes there were before."""
-        before = len(self.reach), self.nodes
-        edges = np.frombuffer(self.edges, np.int32)
-        node = np.repeat(np.arange(self.nodes, self.nodes + len(edges)), edges)
-        share = np.frombuffer(self.reached) / np.repeat(np.frombuffer(self.total), edges)
-        self.reach = np.concatenate([self.reach, node + share])
-        self.nodes += len(edges)
-        return before
-
-    def _forget(self, edges: int, nodes: int) -> None:
-        """Drop the newest lattices. Those kept are the first met, so the frequent parts are among them."""
-        for part in self.added:
-            self.last_node.pop(part, None)
-        self.reach, self.nodes = self.reach[:edges].copy(), nodes
-        del self.piece[edges:], self.origin[edges:]
+        # The beginnings of all pieces, numbered, and the step that adds a letter to one of them.
+        begun = ["", *sorted({piece[:i] for piece in self.pieces for i in range(1, len(piece) + 1)})]
+        number = {beginning: i for i, beginning in enumerate(begun)}
+        steps = np.array([number[b[:-1]] << LETTER_BITS | ord(b[-1]) for b in begun[1:]])
+        self.next = np.argsort(steps) + 1
+        self.steps = steps[self.next - 1]
+        self.piece_at = np.array([self.pieces.get(b, (-1, 0.0))[0] for b in begun], np.int32)
+        self.weight_at = np.array([self.pieces.get(b, (-1, 0.0))[1] for b in begun])
+
+    def _edges(self, letters: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in the letters: where each starts and ends, and its number among the beginnings."""
+        start, reached, found = np.arange(len(letters)), np.zeros(len(letters), np.int64), []
+        for length in range(self.longest):
+            inside = start + length < stop[start]
+            start, reached = start[inside], reached[inside]
+            step = reached << LETTER_BITS | letters[start + length]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[at] == step
+            start, reached = start[known], self.next[at[known]]
+            whole = self.piece_at[reached] >= 0
+            found.append((start[whole], start[whole] + length, reached[whole]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _filter(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Forward-filter the lattices of some words side by side, letter by letter.
+
+        Every letter has a node for the paths that end with it. Returns, for
+        the edges in order of their nodes, the node's number and the share of
+        its edges up to this one in one integer, the piece, and the node that
+        the edge comes from (-1: the beginning); then each word's last node.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        stop = np.cumsum(lengths)
+        first = np.repeat(stop - lengths, lengths)
+        place = np.arange(len(letters)) - first
+        # Nodes are numbered by their place in the word, so those of one place stand together.
+        letter_of = np.argsort(place, kind="stable")
+        node_of = np.empty_like(letter_of)
+        node_of[letter_of] = np.arange(len(letters))
+
+        start, end, piece = self._edges(letters, np.repeat(stop, lengths))
+        node = node_of[end]
+        order = np.argsort(node, kind="stable")
+        node, start, piece = node[order], start[order], piece[order]
+        origin = np.where(start > first[start], node_of[start - 1], -1)
+        share, flow = self.weight_at[piece], np.empty(len(node))
+
+        weight = np.ones(len(letters) + 1)  # the last one, at -1, is the beginning's
+        nodes = np.concatenate([[0], np.cumsum(np.bincount(place))])
+        edges = np.searchsorted(node, nodes)
+        for at, (a, b, c, d) in enumerate(zip(nodes[:-1], nodes[1:], edges[:-1], edges[1:])):
+            flow[c:d] = weight[origin[c:d]] * share[c:d]
+            weight[a:b] = total = np.bincount(node[c:d] - a, flow[c:d], b - a)
+            if at >= self.longest and total.min() < SMALLEST:  # only ratios among the last weights matter
+                low = letter_of[a:b][total < SMALLEST]
+                recent = node_of[low[:, None] - np.arange(self.longest)]
+                weight[recent] /= SMALLEST
+
+        # Sums within a node run in a fixed order, so that a word's shares never depend on its neighbours.
+        opening = np.searchsorted(node, np.arange(len(letters) + 1))
+        rank = np.arange(len(node)) - opening[node]
+        for place_in_node in range(1, int(rank.max()) + 1):
+            later = np.flatnonzero(rank == place_in_node)
+            flow[later] += flow[later - 1]
+        reach = (flow / flow[opening[1:] - 1][node] * 2.0**32).astype(np.int64) + (node << 32)
+        return reach, self.piece_at[piece], origin, node_of[stop - 1]
+
+    def _lattices(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``_filter`` for any number of words, about ``LATTICE_LETTERS`` letters at a time."""
+        spelled = [(" " + word).translate(self.spelling) for word in words]
+        group = np.cumsum(np.fromiter(map(len, spelled), np.int64, len(spelled))) // LATTICE_LETTERS
+        bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(spelled)]
+        found, nodes = [], 0
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            reach, piece, origin, last = self._filter(spelled[a:b])
+            origin[origin >= 0] += nodes
+            found.append((reach + (nodes << 32), piece, origin, last + nodes))
+            nodes = int(found[-1][0][-1] >> 32)
+        return tuple(map(np.concatenate, zip(*found)))
 
     def sample(self, texts: list[str | None], keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Draw one segmentation per text.
@@ -146,26 +177,26 @@ class PieceSampler:
         cut = [parts(text) if text else [] for text in texts]
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
         total = int(counts.sum())
-        node = np.fromiter(map(self.last_node.__getitem__, chain.from_iterable(cut)), np.int64, total)
+        if not total:
+            return np.empty(0, np.int32), np.zeros(len(cut) + 1, np.int64)
+        number: dict[str, int] = defaultdict(count().__next__)
+        word = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64, total)
+        reach, piece, origin, last = self._lattices(list(number))
+        node = last[word]
         place = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
         key = mixed(np.repeat(mixed(keys.astype(np.uint64) + np.uint64(seed)), counts) + place.astype(np.uint64))
-        before = self._settle()
-        reach, piece, origin = self.reach, np.array(self.piece), np.array(self.origin)
         part, drawn = np.arange(total), []
         length = np.zeros(total, np.int64)
         while len(part):
             key = mixed(key)
-            edge = np.searchsorted(reach, node + (key >> np.uint64(11)) * 2.0**-53, "right")
+            edge = np.searchsorted(reach, node << 32 | (key >> np.uint64(32)).astype(np.int64), "right")
             drawn.append((part, piece[edge]))
             length[part] += 1
-            node = origin[edge].astype(np.int64)
+            node = origin[edge]
             more = node >= 0
             part, node, key = part[more], node[more], key[more]
-        if len(reach) > MOST_EDGES:
-            self._forget(*before)
-        self._start_filtering()
         ends = np.cumsum(length)
-        pieces = np.empty(int(ends[-1]) if total else 0, np.int32)
+        pieces = np.empty(int(ends[-1]), np.int32)
         for step, (part, chosen) in enumerate(drawn, start=1):  # drawn from the end of each part
             pieces[ends[part] - step] = chosen
         starts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
