@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import read
-from shelfwise.llm.words import PartCache, parts, tokenizer_path
+from shelfwise.llm.words import LONGEST_KEPT, PartCache, parts, tokenizer_path
 from shelfwise.llm.worker import small_batches, worker_state
 
 # How byte-level BPE cuts a text into words before merging; white space as Unicode defines it.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+"""
 KEPT_PAIRS = 2_000_000
+KEPT_PREFIXES = 1_000_000
 
 
 def byte_letters() -> dict[int, int]:
@@ -57,12 +58,14 @@ class PrefixCounter:
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._merge = tokenizer.model.tokenize
         self._letters = byte_letters()
-        self._vocabulary = frozenset(tokenizer.get_vocab(with_added_tokens=False))
+        self._vocabulary = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
         self._longest = max(map(len, self._vocabulary))
         self._special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         self._words = regex.compile(WORD)
         self._spaces = regex.compile(r"\p{White_Space}{2}")
         self._pairs: dict[tuple[str, str], bool] = {}
+        # Words share their beginnings: for each one, its tokens' number and the last of them.
+        self._endings: dict[str, tuple[int, str]] = {}
         self._first = PartCache(self._prefixes)
         self._later = PartCache(lambda part: self._prefixes(" " + part))
 
@@ -77,18 +80,26 @@ class PrefixCounter:
     def _word(self, word: str) -> list[int]:
         """Counts for the prefixes of one word, by character, from one character on."""
         coded = word.encode().decode("latin-1").translate(self._letters)
-        vocabulary, known, longest = self._vocabulary, self._pairs.get, self._longest
+        vocabulary, known, longest, endings = self._vocabulary.get, self._pairs.get, self._longest, self._endings
+        if len(endings) >= KEPT_PREFIXES:
+            endings.clear()
         counts, last = [0], [""]
         for end in range(1, len(coded) + 1):
-            for start in range(end - 1, max(-1, end - longest - 1), -1):
-                token = coded[start:end]
-                if token in vocabulary:
-                    pair = (last[start], token)
-                    apart = known(pair)
-                    if apart or apart is None and self._apart(pair):
-                        counts.append(counts[start] + 1)
-                        last.append(token)
-                        break
+            prefix = coded[:end] if end <= LONGEST_KEPT else ""
+            ending = endings.get(prefix)
+            if not ending:
+                for start in range(end - 1, max(-1, end - longest - 1), -1):
+                    token = vocabulary(coded[start:end])
+                    if token:
+                        pair = (last[start], token)
+                        apart = known(pair)
+                        if apart or apart is None and self._apart(pair):
+                            ending = (counts[start] + 1, token)
+                            break
+                if prefix:
+                    endings[prefix] = ending
+            counts.append(ending[0])
+            last.append(ending[1])
         if len(coded) == len(word):
             return counts[1:]
         return [counts[end] for end in accumulate(len(character.encode()) for character in word)]
