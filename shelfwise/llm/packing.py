@@ -176,10 +176,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_
     """Add ``sequence_id`` and ``offset`` to rows of ``token_pieces``."""
     pieces = cut(pieces)
     blocks = -(-pieces.count() // block_pieces) or 1
-    block = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks))
+    # Numbers of the stored rows spread repeated rows too, and stay the same when a task runs again.
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
     row = F.struct("doc_id", "piece", "start", "length", "ids_crc32")
     # A block holds about block_pieces rows, however many rows there are.
-    dealt = cut(pieces.groupBy(block.alias("block")).agg(F.sort_array(F.collect_list(row)).alias("rows")))
+    dealt = cut(pieces.withColumn("block", block).groupBy("block").agg(F.sort_array(F.collect_list(row)).alias("rows")))
     state = dealt.select(
         "block",
         F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
