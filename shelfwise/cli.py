@@ -162,7 +162,7 @@ def deliver(spark: SparkSession, args) -> str:
         raise ValueError(f"no published request table under {args.input}")
     done = read_current(spark, args.target, RESPONSES)
     todo = requests if done is None else responses.pending(requests, done)
-    sent = responses.deliver(todo, _load(args.sender))
+    sent = responses.deliver(todo, _load(args.sender), args.senders)
     merged = sent if done is None else done.unionByName(sent)
     return publish(merged, args.target)
 
@@ -220,6 +220,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--partner-id", help="marketplace-B partner id")
     parser.add_argument("--size", type=int, default=None, help="items per request")
     parser.add_argument("--sender", help="deliver: module:function called as send(kind, request_id, body)")
+    parser.add_argument("--senders", type=int, default=32, help="deliver: tasks that send at the same time")
     parser.add_argument("--stream", choices=sorted(_STREAMS), help="stream: which stream to run")
     parser.add_argument("--every", help="stream: trigger interval such as '5 minutes' (default: run once)")
     args = parser.parse_args(argv)

@@ -26,7 +26,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest node around ``u``."""
     both = _undirected(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Read back from storage, it lets Spark split the join of a node with very many edges.
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     out = both.join(low, on="u").where(F.col("v") > F.col("u"))
     return out.select(F.col("v").alias("u"), F.col("m").alias("v"))
 
@@ -36,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).where(F.col("u") != F.col("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    low = oriented.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     members = oriented.join(low, on="u").select(F.col("v").alias("u"), "m")
     centre = low.select("u", "m")
     out = members.unionByName(centre)
@@ -51,15 +52,12 @@ def _clean(edges: DataFrame) -> DataFrame:
     )
 
 
-def _differ(before: DataFrame, after: DataFrame) -> bool:
-    """Whether two edge sets differ: one join, stopping at the first difference."""
-    marked = before.withColumn("__b", F.lit(True)).join(
-        after.withColumn("__a", F.lit(True)), on=["u", "v"], how="full_outer"
-    )
-    return not marked.where(F.col("__a").isNull() | F.col("__b").isNull()).isEmpty()
+def _digest(edges: DataFrame) -> tuple:
+    """Number and combined hash of distinct edges: equal for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has a long column ``id``; ``edges`` has long columns ``u`` and
@@ -68,14 +66,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     spark = nodes.sparkSession
     checkpoint_root(spark)
     current = _clean(edges).checkpoint()
-    for _ in range(max_rounds):
-        after = _clean(_small_star(_clean(_large_star(current)))).checkpoint()
-        changed = _differ(current, after)
-        current = after
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, now = None, _digest(current)
+    while now != before:
+        current = _clean(_small_star(_clean(_large_star(current)))).checkpoint()
+        before, now = now, _digest(current)
     roots = current.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("root"))
     return (
         nodes.select("id")
