@@ -167,15 +167,37 @@ def deliver(spark: SparkSession, args) -> str:
     return publish(merged, args.target)
 
 
+def _publish_stock(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+    publish(job.state(), f"{root}/table", partition_by=["date"])
+
+
+def _publish_costs(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+    publish(streams.cost_stream_answer(job), f"{root}/table")
+
+
+def _publish_facts(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+    journey = read_table(spark, args.input, "journey")
+    publish(streams.funnel_stream_answer(job, journey), f"{root}/table", partition_by=["date"])
+    publish(job.side_rows(), f"{root}/quarantine")
+
+
+def _publish_status(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+    publish(streams.request_status_answer(job), f"{root}/table")
+
+
+def _publish_book(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+    costs, book = read_table(spark, args.input, "cost_files"), read_table(spark, args.input, "price_book")
+    as_of = _date(args.as_of)
+    publish(streams.price_book_stream_answer(job, costs, book, as_of), f"{root}/table")
+    publish(streams.price_book_stream_quarantine(job, costs, as_of), f"{root}/quarantine")
+
+
 _STREAMS = {
-    "cost": ("cost_files", lambda spark, args, root: streams.cost_stream(spark, root)),
-    "store-balances": ("store_balances", lambda spark, args, root: streams.store_balances_stream(spark, root)),
-    "funnel": ("funnel_export", lambda spark, args, root: streams.funnel_stream(spark, root)),
-    "request-status": ("api_responses", lambda spark, args, root: streams.request_status_stream(spark, root)),
-    "price-book": (
-        "price_list",
-        lambda spark, args, root: streams.price_book_stream(spark, root),
-    ),
+    "cost": ("cost_files", streams.cost_stream, _publish_costs),
+    "store-balances": ("store_balances", streams.store_balances_stream, _publish_stock),
+    "funnel": ("funnel_export", streams.funnel_stream, _publish_facts),
+    "request-status": ("api_responses", streams.request_status_stream, _publish_status),
+    "price-book": ("price_list", streams.price_book_stream, _publish_book),
 }
 
 
@@ -184,10 +206,13 @@ def stream(spark: SparkSession, args) -> str:
 
     New files of the stream's table under ``--input`` are its input; state
     and checkpoint live under ``--target``, so a restarted command resumes.
+    After every micro-batch the current answer becomes the newest version of
+    ``<target>/table``; rows put aside go to ``<target>/quarantine``.
     """
-    table, make = _STREAMS[args.stream]
+    table, make, publish_answer = _STREAMS[args.stream]
     root = args.target.rstrip("/")
-    job = make(spark, args, f"{root}/state")
+    job = make(spark, f"{root}/state")
+    job.after_batch = lambda done: publish_answer(spark, args, done, root)
     source = stream_path(spark, table_path(args.input, table), TABLES[table])
     query = job.start(source, f"{root}/checkpoint", processing_time=args.every)
     query.awaitTermination()

@@ -54,7 +54,8 @@ class StreamJob:
 
     ``reduce_batch`` turns a micro-batch of input rows into log rows;
     ``fold`` combines log rows into log rows and must be associative, so the
-    fold of folds is the fold of everything.
+    fold of folds is the fold of everything. ``after_batch`` is called with the
+    job once a micro-batch is in the log, for example to publish the answer.
     """
 
     spark: SparkSession
@@ -64,6 +65,7 @@ class StreamJob:
     fold: Callable[[DataFrame], DataFrame]
     side: Callable[[DataFrame], DataFrame] | None = None
     side_schema: StructType | None = None
+    after_batch: Callable[[StreamJob], None] | None = None
 
     @property
     def log(self) -> BatchLog:
@@ -82,6 +84,8 @@ class StreamJob:
             self.side_log.append(self.side(batch), batch_id)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             self.log.compact(self.fold, batch_id)
+        if self.after_batch is not None:
+            self.after_batch(self)
 
     def start(
         self,

@@ -96,8 +96,43 @@ def test_stream_command_runs_once_without_trigger(spark, data_root, scratch):
     folder = str(data_root / "sf0.001")
     target = f"{scratch}/stream"
     cli.main(["stream", "--stream", "store-balances", "--input", folder, "--target", target], spark)
-    job = cli.streams.store_balances_stream(spark, f"{target}/state")
-    assert job.state().count() == cli.stock.store_stock_history_job(spark, folder).count()
+    published = read_current(spark, f"{target}/table").select("date", "mdc", "store_number", "eop_u")
+    expected = cli.stock.store_stock_history_job(spark, folder).select(*published.columns)
+    assert published.count() == expected.count() and published.exceptAll(expected).isEmpty()
+
+
+def test_price_book_stream_publishes_the_book_and_its_quarantine(spark, data_root, scratch):
+    folder, day = str(data_root / "sf0.001"), dt.date(2025, 3, 15)
+    target = f"{scratch}/stream"
+    cli.main(["stream", "--stream", "price-book", "--input", folder, "--target", target, "--as-of", str(day)], spark)
+    book = read_current(spark, f"{target}/table")
+    expected = cli.pricing.price_book_refresh_job(spark, folder, as_of=day)
+    assert book.count() == expected.count() and book.exceptAll(expected).isEmpty()
+    quarantine = cli.pricing.price_book_quarantine_job(spark, folder, as_of=day)
+    assert read_current(spark, f"{target}/quarantine").count() == quarantine.count()
+
+
+@pytest.mark.parametrize("name", ["cost", "funnel", "request-status"])
+def test_other_streams_publish_their_answer(spark, data_root, scratch, name):
+    folder, target = str(data_root / "sf0.001"), f"{scratch}/{name}"
+    cli.main(["stream", "--stream", name, "--input", folder, "--target", target], spark)
+    job = {
+        "cost": cli.pricing.top_cost_per_sku_job,
+        "funnel": cli.funnel.funnel_views_backfill_job,
+        "request-status": cli.responses.request_status_job,
+    }[name]
+    assert read_current(spark, f"{target}/table").count() == job(spark, folder).count()
+
+
+def test_price_patch_keeps_the_old_book_readable(spark, data_root, scratch):
+    folder, target = str(data_root / "sf0.001"), f"{scratch}/book"
+    cli.main(["price-patch", "--input", folder, "--target", target], spark)
+    before = read_current(spark, target).count()
+    # A made-up workbook without two of its required columns.
+    write_xlsx(f"{scratch}/patch/a.xlsx", "main", [["nm_id", "price"], [3, 300]])
+    with pytest.raises(ValueError, match="a.xlsx: mdc, discount"):
+        cli.main(["price-patch", "--input", folder, "--workbooks", f"{scratch}/patch", "--target", target], spark)
+    assert read_current(spark, target).count() == before > 0
 
 
 def test_store_history_is_partitioned_by_day(spark, data_root, scratch):
