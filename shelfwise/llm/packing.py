@@ -53,8 +53,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         encoder = partwise_encoder(tokenizer_file)
         for batch in small_batches(batches, "text"):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))

@@ -89,8 +89,9 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> N
             return pa.RecordBatch.from_arrays([pa.array([v], t.type) for v, t in zip(row, CHUNK)], schema=CHUNK)
 
         for batch in small_batches(batches, "text"):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                held.append((doc_id, encoder.encode(text.as_py()) + end))
+            encoded = encoder.encode(batch.column("text").to_pylist())
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                held.append((doc_id, ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= CHUNK_IDS:
                     yield chunk()

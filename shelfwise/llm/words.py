@@ -12,12 +12,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
+from itertools import chain
+
+import numpy as np
 
 from shelfwise.llm.worker import worker_state
 
 # Longer parts are hardly ever repeated, so they are not worth the memory.
 LONGEST_KEPT = 48
 MOST_KEPT = 1_200_000
+ENCODED_AT_ONCE = 20_000
 
 _NEXT_TO_SPACE = re.compile(r" \s|\s ")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -58,18 +63,40 @@ class PartwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        special = sorted(self.tokenizer.get_added_tokens_decoder().items())
+        # Texts on both sides of a special token never influence each other's ids.
+        self._border_id, self._border = next(((i, t.content) for i, t in special if t.special), (None, None))
         self._first = PartCache(self._encode)
         self._later = PartCache(lambda part: self._encode(" " + part))
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as unsigned 32-bit integers; none for a null or empty text."""
-        if not text:
-            return b""
-        first, *later = parts(text)
-        return self._first[first] + b"".join(map(self._later.__getitem__, later))
+    def _learn(self, found: set[str]) -> None:
+        """Encode the new ones among some parts together, with a special token between them."""
+        if self._border is None:
+            return
+        if len(self._later) + len(found) > MOST_KEPT:
+            self._later.clear()
+        known = self._later
+        new = [p for p in found if p not in known and len(p) <= LONGEST_KEPT and self._border not in p]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at : at + ENCODED_AT_ONCE]
+            joined = "".join(f" {part}{self._border}" for part in some)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * np.flatnonzero(ids == self._border_id)).tolist()
+            ids = ids.tobytes()
+            self._later.update(
+                (part, ids[start:end]) for part, start, end in zip(some, [0, *(end + 4 for end in ends)], ends)
+            )
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Each text's ids as unsigned 32-bit integers; none for a null or empty text."""
+        cut = [parts(text) if text else [] for text in texts]
+        firsts = [self._first[some.pop(0)] if some else b"" for some in cut]
+        self._learn(set(chain.from_iterable(cut)))
+        later = self._later.__getitem__
+        return [first + b"".join(map(later, some)) for first, some in zip(firsts, cut)]
 
 
 def partwise_encoder(tokenizer_file: str) -> PartwiseEncoder:
