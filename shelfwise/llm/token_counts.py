@@ -66,6 +66,7 @@ class PrefixCounter:
         self._pairs: dict[tuple[str, str], bool] = {}
         # Words share their beginnings: for each one, its tokens' number and the last of them.
         self._endings: dict[str, tuple[int, str]] = {}
+        self._inside = PartCache(self._word)
         self._first = PartCache(self._prefixes)
         self._later = PartCache(lambda part: self._prefixes(" " + part))
 
@@ -122,9 +123,9 @@ class PrefixCounter:
         at = 0
         while at < len(text):
             word = self._words.match(text, at).group()
-            inside, end = self._word(word), at + len(word)
+            inside, end = self._inside[word], at + len(word)
             if word in ("'re", "'ve", "'ll"):
-                inside[1] = 2  # without its last letter this is two words
+                inside = [inside[0], 2, *inside[2:]]  # without its last letter this is two words
             counts.extend(settled + n for n in inside[len(counts) - at :])
             if end < len(text) and self._spaces.match(word):
                 # Before other text, the last space of several is not joined with the rest.
