@@ -18,22 +18,17 @@ import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from shelfwise.plans import catalog, funnel, pricing, repricing, responses, stock
+from shelfwise.plans import catalog, funnel, ingest, pricing, repricing, responses, stock
 from shelfwise.schemas import (
-    DISCOUNT_SHEET,
-    FUNNEL_EXPORT,
     JOURNEY,
     PRICE_BOOK,
     REQUESTS,
     RESPONSES,
-    SALE_SHEET,
     TABLES,
 )
 from shelfwise.session import build_session
 from shelfwise.sinks.publish import publish, read_current
-from shelfwise.sources import workbooks
 from shelfwise.sources.tables import read_table, stream_path, table_path
 from shelfwise.streaming import jobs as streams
 
@@ -59,9 +54,7 @@ def price_patch(spark: SparkSession, args) -> str:
     """Publish the book with the retail prices of the discount workbooks."""
     book = _current_or_extract(spark, args.target, args.input, "price_book", PRICE_BOOK)
     if args.workbooks:
-        sheet = _checked_sheets(
-            spark, args.workbooks, repricing.DISCOUNT_COLUMNS, workbooks.DISCOUNT_HEADERS, DISCOUNT_SHEET
-        )
+        sheet = ingest.checked_discount_rows(spark, args.workbooks)
     else:
         sheet = read_table(spark, args.input, "discount_sheet")
     return publish(pricing.price_book_price_patch(book, sheet), args.target)
@@ -79,31 +72,10 @@ def store_history(spark: SparkSession, args) -> str:
     return stock.publish_store_history(spark, args.input, args.target)
 
 
-def _check_headers(spark: SparkSession, folder: str, sheet: str, required, header_row: int = 0) -> None:
-    """Fail naming every workbook under ``folder`` that lacks a column, and its missing columns."""
-    headers = workbooks.sheet_headers(spark, folder, sheet, header_row)
-    bad = repricing.sheet_header_report(headers, required).where(~F.col("accepted")).collect()
-    if bad:
-        detail = "; ".join(f"{r.source_file}: {', '.join(r.missing_columns)}" for r in bad)
-        raise ValueError(f"workbooks lack required columns: {detail}")
-
-
-def _checked_sheets(spark: SparkSession, folder: str, required, headers, schema):
-    _check_headers(spark, folder, workbooks.REPRICE_SHEET, required)
-    return workbooks.read_repricing_workbooks(spark, folder, headers, schema)
-
-
 def funnel_backfill(spark: SparkSession, args) -> str:
     journey = _current_or_extract(spark, args.target, args.input, "journey", JOURNEY)
     if args.workbooks:
-        _check_headers(
-            spark,
-            args.workbooks,
-            workbooks.FUNNEL_SHEET,
-            workbooks.FUNNEL_REQUIRED,
-            workbooks.FUNNEL_HEADER_ROW,
-        )
-        export = workbooks.read_funnel_workbooks(spark, args.workbooks, FUNNEL_EXPORT)
+        export = ingest.checked_funnel_rows(spark, args.workbooks)
     else:
         export = read_table(spark, args.input, "funnel_export")
     facts, _ = funnel.publish_funnel_backfill(
@@ -118,18 +90,14 @@ def card_requests(spark: SparkSession, args) -> str:
 
 def discount_requests(spark: SparkSession, args) -> str:
     if args.workbooks:
-        sheet = _checked_sheets(
-            spark, args.workbooks, repricing.DISCOUNT_COLUMNS, workbooks.DISCOUNT_HEADERS, DISCOUNT_SHEET
-        )
+        sheet = ingest.checked_discount_rows(spark, args.workbooks)
         return publish(repricing.discount_requests(sheet, args.size), args.target)
     return publish(repricing.discount_requests_job(spark, args.input, args.size), args.target)
 
 
 def sale_requests(spark: SparkSession, args) -> str:
     if args.workbooks:
-        sheet = _checked_sheets(
-            spark, args.workbooks, repricing.SALE_COLUMNS, workbooks.SALE_HEADERS, SALE_SHEET
-        )
+        sheet = ingest.checked_sale_rows(spark, args.workbooks)
         start = _date(args.start_date)
         if args.size:
             df = repricing.sale_requests_sized(sheet, args.partner_id, start, args.size)

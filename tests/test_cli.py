@@ -3,6 +3,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+from pathlib import Path
 
 import pytest
 
@@ -145,6 +146,20 @@ def test_store_history_is_partitioned_by_day(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(date" in buf.getvalue()
     assert day.count() == cli.stock.store_snapshot_refresh_job(spark, folder, dt.date(2025, 3, 15)).count()
     assert path.startswith(f"{scratch}/h/v")
+    days = [folder for folder in Path(path).iterdir() if folder.is_dir()]
+    assert days and all(len(list(folder.glob("*.parquet"))) <= 2 for folder in days)
+
+
+def test_funnel_backfill_refuses_workbooks_without_views(spark, data_root, scratch):
+    folder, target = str(data_root / "sf0.001"), f"{scratch}/facts"
+    cli.main(["funnel-backfill", "--input", folder, "--target", target], spark)
+    before = read_current(spark, target)
+    # A made-up export that lacks the column of views.
+    write_xlsx(f"{scratch}/w/a.xlsx", "Товары", [["title"], ["Артикул WB", "Дата"], ["11", "2025-01-14"]])
+    with pytest.raises(ValueError, match="a.xlsx: Показы"):
+        cli.main(["funnel-backfill", "--input", folder, "--workbooks", f"{scratch}/w", "--target", target], spark)
+    after = read_current(spark, target)
+    assert after.inputFiles() == before.inputFiles()
 
 
 def test_commands_read_workbooks(spark, data_root, scratch):
