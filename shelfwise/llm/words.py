@@ -76,17 +76,19 @@ class PartwiseEncoder:
         """Encode the new ones among some parts together, with a special token between them."""
         if self._border is None:
             return
-        if len(self._later) + len(found) > MOST_KEPT:
-            self._later.clear()
         known = self._later
         new = [p for p in found if p not in known and len(p) <= LONGEST_KEPT and self._border not in p]
+        if len(known) + len(new) > MOST_KEPT:
+            needed = {part: known[part] for part in found if part in known}
+            known.clear()
+            known.update(needed)
         for at in range(0, len(new), ENCODED_AT_ONCE):
             some = new[at : at + ENCODED_AT_ONCE]
             joined = "".join(f" {part}{self._border}" for part in some)
             ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             ends = (4 * np.flatnonzero(ids == self._border_id)).tolist()
             ids = ids.tobytes()
-            self._later.update(
+            known.update(
                 (part, ids[start:end]) for part, start, end in zip(some, [0, *(end + 4 for end in ends)], ends)
             )
 

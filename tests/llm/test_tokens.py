@@ -24,11 +24,12 @@ def encode(vocabulary):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_partwise_ids_equal_the_library(docs, vocabulary, encode, name):
+def test_partwise_ids_equal_the_library(docs, vocabulary, encode, name, monkeypatch):
     own, library = words.PartwiseEncoder(vocabulary(name)), encode(name)
     texts = [row.text for row in docs.collect()]
     texts += ["a<|endoftext|> b <|endoftext|>c", "x <|endoftext|> y", " <|endof text|>", "e\u0301 \u0301e n\u0303o"]
-    for _ in range(2):
+    for most_kept in (words.MOST_KEPT, 5):
+        monkeypatch.setattr(words, "MOST_KEPT", most_kept)
         for text, ids in zip(texts, own.encode(texts), strict=True):
             assert np.frombuffer(ids, np.uint32).tolist() == library(text)
 
