@@ -100,7 +100,7 @@ def count_grams(sample: DataFrame) -> pa.Table:
 
 def learn(labelled: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> Model | None:
     """Fit the model to rows ``doc_id, text, lang``; those without text or language are passed over."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     table = count_grams(draw(usable, per_language)).to_pandas()
     if table.empty:
         return None
@@ -189,7 +189,12 @@ def predict(model: Model | None, text: Column) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` without those whose language cannot be told."""
+    """``docs`` without those whose language cannot be told.
+
+    Without a model every text with a letter stays: it has a language, if an unknown one.
+    """
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predict(model, F.col("text"))["lang"] != UNDETERMINED)
 
 
