@@ -7,9 +7,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_root
+from shelfwise.session import checkpoint_root, work_dir
 from shelfwise.sources.tables import table_path
 
+ROW = "__row"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A corpus table with the columns it has; extra columns are passed on."""
@@ -35,7 +37,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``kept``; null matches null."""
-    ids = kept.select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept_id"]), "left_semi")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number ``ROW`` for each row.
+
+    Ids may repeat or be missing; the stored number always names one row.
+    """
+    path = work_dir(docs.sparkSession, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def keep_rows(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` documents whose number is in ``kept``, without the number."""
+    return stored.join(kept.select(ROW), ROW, "left_semi").drop(ROW)

@@ -11,9 +11,10 @@ so that no two different texts are ever taken for copies:
 Every document then finds its group by digest. Only ids and digests take part
 in that join, and Spark splits its hot keys.
 
-Empty inputs give empty results. A null text counts as an empty one. Rows that
-share a ``doc_id`` and a text are one document and stand or fall together; a
-null ``doc_id`` loses against any other and is kept only in groups without ids.
+Exactly one row of every group is kept: the one with the largest ``doc_id``, and
+of several such rows the first. A null ``doc_id`` loses against any other.
+
+Empty inputs give empty results. A null text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import ascii_lower, cut, keep_ids, read
+from shelfwise.llm.columns import ROW, ascii_lower, cut, keep_rows, numbered, read
 
 SALTS = 16
 
@@ -55,15 +56,16 @@ def copy_groups(
     )
 
 
-def find_copies(
+def match_copies(
     docs: DataFrame,
     salts: int = SALTS,
     digest: Callable[[Column], Column] = sha256,
 ) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, digest``.
+    """One stored row per document: ``doc_id, digest, text_no, keep_id, group_size`` and ``ROW``.
 
-    If different texts share a digest, their documents are matched with their
-    group by whole text; with SHA-256 that is never needed.
+    If different texts share a digest, ``text_no`` tells them apart and their
+    documents are matched by whole text; with SHA-256 that is never needed.
+    Documents that have no ``ROW`` yet are numbered here.
     """
     groups = copy_groups(docs, salts, digest)
     per_digest = cut(
@@ -74,25 +76,43 @@ def find_copies(
         )
     )
     text = ascii_lower(F.col("text"))
-    ids = docs.select("doc_id", digest(text).alias("digest"))
-    found = ids.join(per_digest.where("texts = 1").drop("texts"), "digest")
+    number = [ROW] if ROW in docs.columns else []
+    ids = docs.select("doc_id", *number, digest(text).alias("digest"))
+    alone = per_digest.where("texts = 1").select("digest", F.lit(0).cast("long").alias("text_no"), "keep_id", "group_size")
+    found = ids.join(alone, "digest")
     shared = per_digest.where("texts > 1").select("digest")
     if not shared.isEmpty():
-        whole = docs.select("doc_id", text.alias("text"), digest(text).alias("digest"))
-        by_text = groups.join(shared, "digest", "left_semi")
+        whole = docs.select("doc_id", *number, text.alias("text"), digest(text).alias("digest"))
+        by_text = cut(
+            groups.join(shared, "digest", "left_semi").withColumn("text_no", F.monotonically_increasing_id())
+        )
         found = found.unionByName(whole.join(by_text, ["digest", "text"]).drop("text"))
-    return found.select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "digest",
+    return cut(found if number else found.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def winners(found: DataFrame) -> DataFrame:
+    """The number of the row that stays, for every group of ``match_copies``."""
+    best = found.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return best.groupBy("digest", "text_no").agg(F.min(ROW).alias(ROW)).select(ROW)
+
+
+def find_copies(
+    docs: DataFrame,
+    salts: int = SALTS,
+    digest: Callable[[Column], Column] = sha256,
+) -> DataFrame:
+    """One row per document: ``doc_id, keep_id, group_size, kept, digest``."""
+    found = match_copies(docs, salts, digest)
+    first = winners(found).withColumn("first", F.lit(True))
+    return found.join(first, ROW, "left").select(
+        "doc_id", "keep_id", "group_size", F.coalesce("first", F.lit(False)).alias("kept"), "digest"
     )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every group of equal texts, all columns kept."""
-    return keep_ids(docs, find_copies(docs).where("kept"))
+    """``docs`` with one row of every group of equal texts, all columns kept."""
+    stored = numbered(docs)
+    return keep_rows(stored, winners(match_copies(stored)))
 
 
 def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +130,7 @@ WITH texts AS (
 SELECT doc_id,
        max(doc_id) OVER same AS keep_id,
        count(*) OVER same AS group_size,
-       doc_id = max(doc_id) OVER same AS kept,
+       row_number() OVER (PARTITION BY text ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
        sha256(text) AS text_sha256
 FROM texts
 WINDOW same AS (PARTITION BY text)

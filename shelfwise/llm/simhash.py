@@ -17,7 +17,8 @@ in a task of their own, so no task grows with the largest group and no pair is
 left out.
 
 Null and empty texts have fingerprint zero. Rows without ``doc_id`` get a
-fingerprint, and the smallest id of their group if it has one.
+fingerprint, and the smallest id of their group if it has one. Of every group
+one row is kept, also if ids repeat or are missing.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import cut, keep_ids, read
+from shelfwise.llm.columns import ROW, cut, keep_rows, numbered, read
 from shelfwise.llm.worker import small_batches
 from shelfwise.operators.components import connected_components
 
@@ -66,16 +67,17 @@ def fingerprint(text: str | None, length: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows ``doc_id, bits``: the fingerprint as a signed 64-bit integer."""
+    """Rows ``doc_id, bits``: the fingerprint as a signed 64-bit integer. A ``ROW`` is passed on."""
+    ids = ["doc_id", *([ROW] if ROW in docs.columns else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             bits = [fingerprint(text.as_py(), length) for text in batch.column("text")]
             signed = pa.array(np.array(bits, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), signed], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ids), signed], [*ids, "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, bits long"
+    return docs.select(*(F.col(name).cast("long") for name in ids), F.col("text").cast("string")).mapInArrow(
+        run, ", ".join(f"{name} long" for name in [*ids, "bits"])
     )
 
 
@@ -234,10 +236,10 @@ def whole_groups(
 
 
 def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Rows ``doc_id, bits, component_id``; one per document.
+    """Rows ``doc_id, bits, component, component_id``; one per document. A ``ROW`` is passed on.
 
-    ``component_id`` is the smallest ``doc_id`` of all documents linked with
-    this one, directly or through others, itself included.
+    ``component`` names the documents linked with this one, directly or through
+    others, itself included; ``component_id`` is their smallest ``doc_id``.
     """
     prints = cut(fingerprints(docs, length))
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
@@ -245,14 +247,15 @@ def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADI
     groups = connected_components(distinct.select(F.col("bits").alias("id")), links)
     members = cut(distinct.join(groups, distinct["bits"] == groups["id"]).drop("id"))
     names = cut(members.groupBy("component").agg(F.min("least").alias("component_id")))
-    named = members.join(names, "component").select("bits", "component_id")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    named = members.join(names, "component").select("bits", "component", "component_id")
+    return prints.join(named, "bits")
 
 
 def drop_near_copies(docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of every group, the one with the smallest id."""
-    groups = near_groups(docs, length, radius)
-    return keep_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """``docs`` with one row of every group: the one with the smallest id, and of several such rows the first."""
+    stored = numbered(docs)
+    best = near_groups(stored, length, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return keep_rows(stored, best.groupBy("component").agg(F.min(ROW).alias(ROW)))
 
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:

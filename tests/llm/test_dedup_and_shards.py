@@ -40,6 +40,26 @@ def test_dropping_copies_keeps_all_columns(docs, no_docs):
     assert exact_dedup.drop_copies(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, simhash.drop_near_copies])
+def test_one_row_stays_of_copies_with_equal_or_no_ids(docs, drop):
+    """A table loaded twice, and texts that occur only without ids."""
+    nameless = docs.where("doc_id in (1, 3)").withColumn("text", F.concat("text", F.lit(" again")))
+    nameless = nameless.withColumn("doc_id", F.lit(None).cast("long"))
+    once = docs.union(nameless)
+    twice = once.union(once)
+    expected = sorted(r.doc_id for r in drop(docs).collect())
+    kept = drop(twice).collect()
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == expected
+    assert sorted(r.text for r in kept if r.doc_id is None) == ["Hello world again", "ÑANDÚ corre again"]
+
+
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.octet_length(text) % 3])
+def test_one_row_of_each_text_is_marked_as_kept(docs, digest):
+    found = exact_dedup.find_copies(docs.union(docs), digest=digest)
+    assert found.count() == 2 * docs.count()
+    assert sorted(r.doc_id for r in found.where("kept").collect()) == [2, 3, 4, 6, 7, 8, 9, 11, 12, 13]
+
+
 def plain_fingerprint(text: str | None) -> int:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
