@@ -7,6 +7,9 @@ visited in the order they come up. How many leaves a query visits is calibrated:
 for a bounded set of queries the exact neighbours are found among all vectors,
 and visits are widened until the wanted share of those neighbours is reached.
 
+Candidates of a large leaf are split into parts and its queries into blocks. Every
+part meets every block in a task of their own, so no task grows with the leaf.
+
 Distances are Euclidean, computed in double precision on the original vectors.
 Vectors that are null or zero, hold null or non-finite components, or have
 another length than most vectors take no part. With fewer candidates than asked
@@ -32,6 +35,7 @@ BRANCHES = 8
 CALIBRATION_QUERIES = 100
 RECALL = 0.97
 ROWS_PER_TASK = 100_000
+QUERIES_PER_TASK = 20_000
 
 
 @dataclass
@@ -163,6 +167,29 @@ def calibrate(tree: Tree, placed: DataFrame, queries: DataFrame, k: int, recall:
     return visits[min(len(visits) - 1, int(np.ceil(recall * len(visits))))] if visits else 1
 
 
+def deal(placed: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidates and queries with the ``leaf, part, block`` in which they meet.
+
+    Both have rows ``vec_id, vector, leaf``. Each query meets every candidate of
+    its leaf once.
+    """
+    parts = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_TASK).cast("int").alias("parts"))
+    blocks = asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / QUERIES_PER_TASK).cast("int").alias("blocks"))
+    tasks = F.broadcast(parts.join(blocks, "leaf"))  # one row per leaf of a tree of bounded size
+
+    def one_of(number: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(number)).cast("int")
+
+    def all_of(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    row = ("vec_id", "vector", "leaf")
+    return (
+        placed.join(tasks, "leaf").select(*row, one_of("parts").alias("part"), all_of("blocks").alias("block")),
+        asked.join(tasks, "leaf").select(*row, all_of("parts").alias("part"), one_of("blocks").alias("block")),
+    )
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RECALL) -> DataFrame:
     """Rows ``query_id, rank, vec_id, score``: up to ``k`` neighbours of each query row.
 
@@ -187,25 +214,21 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RE
     queries = placed.where(is_query).select("vec_id", "vector")
     visits = calibrate(tree, placed, queries, k, recall)
     held = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().collect()}
-    tasks = {leaf: -(-count // ROWS_PER_TASK) for leaf, count in held.items()}
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The leaves that each query visits, and every part of a large leaf."""
+        """The leaves that each query visits."""
         for batch in batches:
-            taken, leaves, parts = [], [], []
-            for i, query in enumerate(matrix(batch.column("vector")) if batch.num_rows else []):
-                opened = seen = 0
+            visited = []
+            for query in matrix(batch.column("vector")) if batch.num_rows else []:
+                leaves, seen = [], 0
                 for leaf in tree.best_bins(query):
-                    if opened >= visits and seen > k:
+                    if len(leaves) >= visits and seen > k:
                         break
-                    opened, seen = opened + 1, seen + held.get(leaf, 0)
-                    for part in range(tasks.get(leaf, 0)):
-                        taken.append(i)
-                        leaves.append(leaf)
-                        parts.append(part)
-            chosen = batch.take(pa.array(taken, pa.int32()))
-            where = [pa.array(leaves, pa.int32()), pa.array(parts, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*chosen.columns, *where], ["vec_id", "vector", "leaf", "part"])
+                    leaves.append(leaf)
+                    seen += held.get(leaf, 0)
+                visited.append(leaves)
+            leaves = pa.array(visited, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, leaves], ["vec_id", "vector", "leaves"])
 
     def compare(asked: pa.Table, points: pa.Table) -> pa.Table:
         if not asked.num_rows or not points.num_rows:
@@ -214,11 +237,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RE
         ids, leaves = (points.column(name).to_numpy() for name in ("vec_id", "leaf"))
         return _found(queries, ids, matrix(points.column("vector")), leaves, k)
 
-    parts = placed.sparkSession.createDataFrame(list(tasks.items()), "leaf int, parts int")
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    points = placed.join(parts, "leaf").select("vec_id", "vector", "leaf", part.alias("part"))
-    asked = queries.mapInArrow(visit, "vec_id long, vector array<double>, leaf int, part int")
-    by = ("leaf", "part")
+    visited = cut(queries.mapInArrow(visit, "vec_id long, vector array<double>, leaves array<int>"))
+    points, asked = deal(placed, visited.select("vec_id", "vector", F.explode("leaves").alias("leaf")))
+    by = ("leaf", "part", "block")
     found = asked.groupBy(*by).cogroup(points.groupBy(*by)).applyInArrow(compare, FOUND)
     return best_ranks(found, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
