@@ -9,7 +9,9 @@ is packed by a grouping genetic algorithm, whose genes are whole sequences:
   fit best;
 - every block has several islands with a population each, which evolve in tasks
   of their own; after an epoch each island's best packing moves on to the next;
-- a block is done when it needs no more sequences than its tokens fill.
+- a block is done when it needs no more sequences than its tokens fill;
+- the emptiest sequences of all blocks are then packed again in the same way,
+  until they come from a single block.
 
 Every piece is placed exactly once. A null text counts as empty and is the end id
 alone. Rows that repeat a ``doc_id`` are packed like any others.
@@ -176,8 +178,36 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_
     """Add ``sequence_id`` and ``offset`` to rows of ``token_pieces``."""
     pieces = cut(pieces)
     blocks = -(-pieces.count() // block_pieces) or 1
+    placed = pack_blocks(pieces, capacity, blocks, 0)
+    return merge_emptiest(placed, capacity, max(block_pieces, 2 * capacity), blocks, blocks)
+
+
+def merge_emptiest(placed: DataFrame, capacity: int, block_pieces: int, blocks: int, first: int) -> DataFrame:
+    """Pack the emptiest sequence of each of the ``blocks`` again; new blocks are numbered from ``first``."""
+    if blocks == 1:
+        return placed
+    placed = cut(placed)
+    filled = placed.groupBy("sequence_id").agg(F.sum("length").alias("filled"))
+    emptiest = cut(
+        filled.groupBy(F.shiftright("sequence_id", 32).alias("block"))
+        .agg(F.min(F.struct("filled", "sequence_id")).alias("least"))
+        .select("least.sequence_id")
+    )
+    loose = cut(placed.join(emptiest, "sequence_id", "left_semi").drop("sequence_id", "offset"))
+    # With at least twice as many pieces as a sequence has tokens, a block fills
+    # more than one, so every turn leaves fewer pieces.
+    fewer = loose.count() // block_pieces or 1
+    again = pack_blocks(loose, capacity, fewer, first)
+    again = cut(merge_emptiest(again, capacity, block_pieces, fewer, first + fewer))
+    if again.select("sequence_id").distinct().count() >= emptiest.count():
+        return placed
+    return placed.join(emptiest, "sequence_id", "left_anti").unionByName(again)
+
+
+def pack_blocks(pieces: DataFrame, capacity: int, blocks: int, first: int) -> DataFrame:
+    """Deal stored pieces into blocks, numbered from ``first``, and pack each by itself."""
     # Numbers of the stored rows spread repeated rows too, and stay the same when a task runs again.
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)) + first
     row = F.struct("doc_id", "piece", "start", "length", "ids_crc32")
     # A block holds about block_pieces rows, however many rows there are.
     dealt = cut(pieces.withColumn("block", block).groupBy("block").agg(F.sort_array(F.collect_list(row)).alias("rows")))

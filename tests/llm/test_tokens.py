@@ -127,3 +127,11 @@ def test_evolution_saves_sequences():
     assert len(best) <= len(first)
     assert sorted(piece for sequence in best for piece in sequence) == list(range(len(lengths)))
     assert all(block.room(sequence) >= 0 for sequence in best)
+
+
+def test_partly_empty_sequences_of_blocks_are_merged(spark):
+    pieces = spark.range(400).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "10L AS length", "id AS ids_crc32")
+    placed = packing.pack(pieces, capacity=100, block_pieces=50).collect()
+    assert sorted(r.doc_id for r in placed) == list(range(400))
+    assert len({(r.sequence_id, r.offset) for r in placed}) == 400
+    assert len({r.sequence_id for r in placed}) == 40  # as many as the tokens fill
