@@ -159,6 +159,7 @@ def path_ends(nodes: DataFrame, paths: DataFrame) -> DataFrame:
         return pa.Table.from_pylist(rows, above.schema)
 
     rows = in_blocks(nodes).select("tree", "block", "place", "total", "digest")
+    paths = paths.toDF(*paths.columns)  # they may stem from the same rows
     return rows.groupBy("tree", "block").cogroup(paths.groupBy("tree", "place")).applyInArrow(run, paths.schema)
 
 
@@ -219,11 +220,11 @@ def prove(leaves: DataFrame) -> DataFrame:
             table = table.append_column(name, values)
         return table
 
-    key = leaves.schema["key"].dataType.simpleString()
+    key, paths = leaves.schema["key"].dataType.simpleString(), block_paths(turns)
     return (
         in_blocks(turns[0])
         .groupBy("tree", "block")
-        .cogroup(block_paths(turns).groupBy("tree", "place"))
+        .cogroup(paths.toDF(*paths.columns).groupBy("tree", "place"))
         .applyInArrow(
             run,
             f"tree string, key {key}, digest string, replacement string, "
