@@ -10,8 +10,8 @@ directly or through others, form a group.
    dropped if the posterior probability that it is similar enough, given the
    matches so far, is below ``MISS``. A task reports no more links than it has rows.
 4. The sets connected by surviving pairs meet, each once, and the survivors are
-   verified on the full sets, most promising pairs first; pairs that are already
-   connected through others need no check.
+   verified on the full sets; pairs that are already connected through others need
+   no check.
 
 Buckets and groups too large for a task are split into parts, and every two parts
 meet in a task of their own, so no pair is left out.
@@ -184,30 +184,35 @@ def probable_links(sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def verified(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between sets that share ``percent`` per cent, enough to connect all that do."""
+    """Links between sets that share ``percent`` per cent, enough to connect all that do.
+
+    Sets that resemble the others most come first: they link many at once, and
+    pairs that are connected already need no check.
+    """
+    if len(sets) < 2:
+        return []
     signatures = np.array([signature(one) for one in sets], np.uint32).astype(np.uint16)
     sizes, links, found = np.array([len(one) for one in sets]), Links(len(sets)), []
-    pairs = []
-    for row in range(1, len(sets)):
-        less, more = np.minimum(sizes[:row], sizes[row]), np.maximum(sizes[:row], sizes[row])
-        before = np.flatnonzero(100 * less >= percent * more)
-        pairs.append(np.stack(surviving(signatures, before, np.full(len(before), row), percent / 100)))
-    if not pairs:
-        return found
-    a, b, matches = np.concatenate(pairs, axis=1)
-    best = np.argsort(-matches, kind="stable")
-    a, b = a[best], b[best]
-    while len(a):
-        apart = links.root[a] != links.root[b]
-        a, b = a[apart], b[apart]
-        for u, v in zip(a[:256], b[:256]):
-            if links.root[u] != links.root[v]:
-                at = np.searchsorted(sets[v], sets[u])
-                shared = int((sets[v][np.minimum(at, sizes[v] - 1)] == sets[u]).sum())
-                if 100 * shared >= percent * (sizes[u] + sizes[v] - shared):
-                    links.add(np.array([u]), np.array([v]))
-                    found.append((int(u), int(v)))
-        a, b = a[256:], b[256:]
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    coded, marked = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(values), bool)
+    sample = signatures[:: -(-len(sets) // 64)]
+    resemblance = sum((signatures == one).sum(axis=1) for one in sample)
+    waiting = np.ones(len(sets), bool)
+    for row in np.argsort(-resemblance, kind="stable"):
+        waiting[row] = False
+        fits = 100 * np.minimum(sizes, sizes[row]) >= percent * np.maximum(sizes, sizes[row])
+        others = np.flatnonzero(waiting & fits & (links.root != links.root[row]))
+        others = surviving(signatures, others, np.full(len(others), row), percent / 100)[0]
+        if not len(others):
+            continue
+        marked[coded[row]] = True
+        starts = np.cumsum([0, *sizes[others[:-1]]])
+        shared = np.add.reduceat(marked[np.concatenate([coded[i] for i in others])].astype(np.int64), starts)
+        marked[coded[row]] = False
+        near = others[100 * shared >= percent * (sizes[row] + sizes[others] - shared)]
+        near = near[np.unique(links.root[near], return_index=True)[1]]
+        links.add(np.full(len(near), row), near)
+        found += [(int(row), int(other)) for other in near]
     return found
 
 
