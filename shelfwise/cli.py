@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,7 @@ from shelfwise.schemas import (
     TABLES,
 )
 from shelfwise.session import build_session
+from shelfwise.sinks.market import market_sender
 from shelfwise.sinks.publish import publish, read_current
 from shelfwise.sources.tables import read_table, stream_path, table_path
 from shelfwise.streaming import jobs as streams
@@ -119,6 +121,20 @@ def _load(spec: str):
     return getattr(module, attr)
 
 
+def _sender(args) -> responses.Send:
+    """The sender that ``--sender`` names, or one for the addresses of ``--address``.
+
+    The token for a kind of requests is read from the environment variable
+    ``MARKET_TOKEN_<KIND>``, so that it appears in no command line.
+    """
+    if args.sender:
+        return _load(args.sender)
+    addresses = dict(address.split("=", 1) for address in args.address or [])
+    if not addresses:
+        raise ValueError("deliver needs --sender, or --address for every kind of requests")
+    return market_sender(addresses, {kind: os.environ[f"MARKET_TOKEN_{kind.upper()}"] for kind in addresses})
+
+
 def deliver(spark: SparkSession, args) -> str:
     """Send the pending requests of ``--input`` (a published request table) once.
 
@@ -130,7 +146,7 @@ def deliver(spark: SparkSession, args) -> str:
         raise ValueError(f"no published request table under {args.input}")
     done = read_current(spark, args.target, RESPONSES)
     todo = requests if done is None else responses.pending(requests, done)
-    sent = responses.deliver(todo, _load(args.sender), args.senders)
+    sent = responses.deliver(todo, _sender(args), args.senders)
     merged = sent if done is None else done.unionByName(sent)
     return publish(merged, args.target)
 
@@ -213,6 +229,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--partner-id", help="marketplace-B partner id")
     parser.add_argument("--size", type=int, default=None, help="items per request")
     parser.add_argument("--sender", help="deliver: module:function called as send(kind, request_id, body)")
+    parser.add_argument("--address", action="append", help="deliver: kind=URL that requests of a kind are posted to")
     parser.add_argument("--senders", type=int, default=32, help="deliver: tasks that send at the same time")
     parser.add_argument("--stream", choices=sorted(_STREAMS), help="stream: which stream to run")
     parser.add_argument("--every", help="stream: trigger interval such as '5 minutes' (default: run once)")

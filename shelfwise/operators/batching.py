@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -65,7 +65,7 @@ def with_batches(
     )
 
 
-def ordered_values(order: str, value: str) -> tuple:
+def ordered_values(order: str, value: str | Column) -> tuple:
     """Aggregate and extractor for values gathered in order: (agg column, array column)."""
-    packed = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    packed = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), (F.col(value) if isinstance(value, str) else value).alias("v"))))
     return packed, lambda c: F.transform(c, lambda x: x.getField("v"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.cleaning import is_int64_text, model_code, strict_int64
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.grouping import distinct_sorted
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, read_tables
 
 
 def typed_cards(cards: DataFrame) -> DataFrame:
@@ -98,6 +98,34 @@ def merge_requests(models: DataFrame) -> DataFrame:
     )
 
 
+def merge_outcome(models: DataFrame, next_cards: DataFrame) -> DataFrame:
+    """Per merge request, how many of its cards sit in the target bundle in a later card extract.
+
+    A request whose cards are not all there has ``merged`` false, so that it can
+    be sent again; ``absent`` counts cards that the later extract lacks.
+    """
+    wanted = models.select(
+        F.concat(F.lit("merge:"), F.col("md")).alias("request_id"),
+        F.array_min("bundle_ids").alias("target_imt"),
+        F.explode("nm_ids").alias("nm_id"),
+    )
+    later = typed_cards(next_cards).select("nm_id", "bundle_id", F.lit(True).alias("present")).distinct()
+    per_card = (
+        wanted.join(later, "nm_id", "left")
+        .groupBy("request_id", "target_imt", "nm_id")
+        .agg(
+            F.coalesce(F.bool_or(F.col("bundle_id") == F.col("target_imt")), F.lit(False)).alias("moved"),
+            F.coalesce(F.bool_or("present"), F.lit(False)).alias("present"),
+        )
+    )
+    counts = per_card.groupBy("request_id", "target_imt").agg(
+        F.count(F.lit(1)).alias("n_cards"),
+        F.count_if("moved").alias("in_target"),
+        F.count_if(~F.col("present")).alias("absent"),
+    )
+    return counts.withColumn("merged", F.col("in_target") == F.col("n_cards"))
+
+
 def merge_preview(cards: DataFrame) -> DataFrame:
     """Each card a merge request would move: its model, the bundle it leaves and the target.
 
@@ -170,3 +198,8 @@ def bundle_merge_preview_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     return card_groups(read_table(spark, folder, "cards"))
+
+
+def merge_outcome_job(spark: SparkSession, folder: str) -> DataFrame:
+    cards, later = read_tables(spark, folder, "cards", "cards_next")
+    return merge_outcome(split_models(cards), later)

@@ -53,3 +53,16 @@ SELECT c.md, c.nm_id, c.bundle_id AS from_bundle, t.to_bundle
 FROM c JOIN t ON t.md = c.md
 WHERE c.bundle_id IS DISTINCT FROM t.to_bundle
 """
+
+MERGE_OUTCOME = f"""
+WITH wanted AS (SELECT 'merge:' || md AS request_id, list_min(bundle_ids) AS target_imt,
+                       unnest(nm_ids) AS nm_id FROM ({SPLIT_MODELS})),
+later AS (SELECT CAST(trim(nm_id) AS BIGINT) AS nm_id, CAST(trim(imt_id) AS BIGINT) AS imt FROM cards_next)
+SELECT request_id, target_imt, count(*) AS n_cards,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM later l WHERE l.nm_id = w.nm_id AND l.imt = w.target_imt))
+           AS in_target,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM later l WHERE l.nm_id = w.nm_id)) AS absent,
+       count(*) = count(*) FILTER (
+           WHERE EXISTS (SELECT 1 FROM later l WHERE l.nm_id = w.nm_id AND l.imt = w.target_imt)) AS merged
+FROM wanted w GROUP BY request_id, target_imt
+"""

@@ -20,7 +20,11 @@ from shelfwise.operators.grouping import sorted_distinct_array
 from shelfwise.operators.merge import conform_to, require_rows
 from shelfwise.schemas import STORE_SNAPSHOT, WAREHOUSE_SNAPSHOT
 from shelfwise.sinks.publish import publish
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, read_tables
+
+
+# Units that every store should have of each SKU it sells.
+REPLENISH_TO = 10
 
 
 def _day(as_of: dt.date | str | None) -> Column:
@@ -264,6 +268,42 @@ def barcode_conflicts(stock: DataFrame) -> DataFrame:
     return arrays.where(F.size("skus") >= 2).select(F.col("Barcode").alias("barcode"), "skus")
 
 
+def store_replenishment(stores: DataFrame, warehouse: DataFrame, target: int = REPLENISH_TO) -> DataFrame:
+    """Units of each SKU to send to the stores below ``target``, scarce stock shared evenly.
+
+    Every unit goes to the store that has the fewest by then, ties to the
+    smallest store number. So the emptiest stores all rise to a common level,
+    which follows from sums over the stores in order of stock, and what is left
+    over gives the first of them one unit more. A SKU has at most one row for each
+    store here, however large its history is.
+    """
+    low = stores.where("mdc is not null and store_number is not null and eop_u is not null").select(
+        "mdc", "store_number", F.greatest("eop_u", F.lit(0)).alias("stock")
+    )
+    supply = warehouse.groupBy("mdc").agg(F.floor(F.sum("total")).cast("long").alias("supply"))
+    in_order = Window.partitionBy("mdc").orderBy("stock", "store_number")
+    per_sku, level_first = Window.partitionBy("mdc"), Window.partitionBy("mdc", "filled").orderBy("store_number")
+    filled = (
+        low.where(F.col("stock") < target)
+        .join(supply, "mdc", "left")
+        .withColumn("supply", F.greatest(F.coalesce("supply", F.lit(0)), F.lit(0)))
+        # Stores are filled as long as the supply lifts all emptier ones to their stock.
+        .withColumn("missing", F.row_number().over(in_order) * F.col("stock") - F.sum("stock").over(in_order))
+        .withColumn("filled", F.col("missing") <= F.col("supply"))
+        .withColumn("stores", F.count_if("filled").over(per_sku))
+        .withColumn("units", F.col("supply") + F.sum(F.when(F.col("filled"), F.col("stock"))).over(per_sku))
+    )
+    level = F.least(F.lit(target), F.floor(F.col("units") / F.col("stores"))).cast("long")
+    rest = F.when(F.col("level") < target, F.col("units") - F.col("level") * F.col("stores")).otherwise(0)
+    extra = (F.row_number().over(level_first) <= F.col("rest")).cast("long")
+    return (
+        filled.withColumn("level", level)
+        .withColumn("rest", rest)
+        .withColumn("sent", F.when(F.col("filled"), F.col("level") - F.col("stock") + extra).otherwise(0))
+        .select("mdc", "store_number", "stock", F.col("sent").cast("long").alias("units_to_send"))
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -364,3 +404,10 @@ def warehouse_brand_totals_job(
 
 def barcode_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return barcode_conflicts(read_table(spark, folder, "warehouse_stock"))
+
+
+def store_replenishment_job(
+    spark: SparkSession, folder: str, as_of: dt.date | str | None = None, target: int = REPLENISH_TO
+) -> DataFrame:
+    balances, stock = read_tables(spark, folder, "store_balances", "warehouse_stock")
+    return store_replenishment(store_snapshot(balances, as_of), warehouse_snapshot(stock, as_of), target)

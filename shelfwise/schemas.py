@@ -184,6 +184,7 @@ TABLES: dict[str, StructType] = {
     "warehouse_stock": WAREHOUSE_STOCK,
     "store_balances": STORE_BALANCES,
     "cards": CARDS,
+    "cards_next": CARDS,
     "journey": JOURNEY,
     "funnel_export": FUNNEL_EXPORT,
     "discount_sheet": DISCOUNT_SHEET,

@@ -17,6 +17,7 @@ TABLES = [
     "warehouse_stock",
     "store_balances",
     "cards",
+    "cards_next",
     "journey",
     "funnel_export",
     "discount_sheet",

@@ -162,3 +162,29 @@ def test_stock_cover_by_brand_matches_pandas(spark, data_root):
         outflow = g["daily_outflow"].sum()
         if outflow > 0:
             assert row.days_of_cover == pytest.approx(g["units"].sum() / outflow)
+
+
+def test_scarce_stock_is_shared_out_unit_by_unit(spark):
+    """Against sending one unit after another to the emptiest store; stores and stock are made up."""
+    import random
+
+    from shelfwise.plans.stock import store_replenishment
+
+    rng = random.Random(2)
+    stores = {(f"s{i}", f"{k:03}"): rng.randrange(-3, 14) for i in range(60) for k in range(rng.randrange(1, 9))}
+    supply = {f"s{i}": rng.choice([-4.0, 0.0, 0.9, 3.5, 7.0, 20.0, 200.0]) for i in range(55)}
+    rows = [(mdc, store, units) for (mdc, store), units in stores.items()]
+    rows += [(None, "001", 1), ("s1", None, 1), ("s1", "900", None)]
+    found = store_replenishment(
+        spark.createDataFrame(rows, "mdc string, store_number string, eop_u long"),
+        spark.createDataFrame([(k, v) for k, v in supply.items()] + [("s1", None)], "mdc string, total double"),
+    )
+    expected = {}
+    for mdc in {m for m, _ in stores}:
+        start = {s: max(0, units) for (m, s), units in stores.items() if m == mdc and units < 10}
+        now, left = dict(start), int(max(0.0, supply.get(mdc, 0.0)))
+        while left and now and min(now.values()) < 10:
+            now[min(now, key=lambda s: (now[s], s))] += 1
+            left -= 1
+        expected |= {(mdc, s): (start[s], now[s] - start[s]) for s in start}
+    assert {(r.mdc, r.store_number): (r.stock, r.units_to_send) for r in found.collect()} == expected
