@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before kept and returns those it
 keeps, with all their columns; the last returns the place of every piece in the
-packed sequences. Stages are written to the cluster's shared folder, so a lost
+packed sequences. ``docs`` is always a table read from Parquet files. Stages are written to the cluster's shared folder, so a lost
 executor or a restart never repeats more than one of them.
 """
 
@@ -26,12 +26,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose texts are equal but for the case of A-Z."""
-    return drop_copies(docs)
+    return drop_copies(docs, from_files=True)
 
 
 def deduplicate_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group with nearly equal SimHash fingerprints."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, from_files=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

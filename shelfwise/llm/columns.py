@@ -37,16 +37,24 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a number ``ROW`` for each row.
+def numbered(docs: DataFrame, from_files: bool = False) -> tuple[DataFrame, str]:
+    """``docs`` with a column that names each row for good, and that column's name.
 
-    Ids may repeat or be missing; the stored number always names one row.
+    Ids may repeat or be missing. With ``from_files``, ``docs`` are rows just as
+    they stand in Parquet files, which are named by file and position; other
+    rows are numbered and stored first.
     """
+    name, taken = ROW, {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    if from_files:
+        place = F.concat("_metadata.file_path", F.lit("#"), F.col("_metadata.row_index").cast("string"))
+        return docs.withColumn(name, place), name
     path = work_dir(docs.sparkSession, "numbered")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    docs.withColumn(name, F.monotonically_increasing_id().cast("string")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), name
 
 
-def keep_rows(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``numbered`` documents whose number is in ``kept``, without the number."""
-    return stored.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+def keep_rows(stored: DataFrame, row: str, kept: DataFrame) -> DataFrame:
+    """The ``numbered`` documents whose ``row`` is in the column ``ROW`` of ``kept``, without that name."""
+    return stored.join(kept.select(F.col(ROW).alias(row)), row, "left_semi").drop(row)

@@ -12,7 +12,8 @@ Every document then finds its group by digest. Only ids and digests take part
 in that join, and Spark splits its hot keys.
 
 Exactly one row of every group is kept: the one with the largest ``doc_id``, and
-of several such rows the first. A null ``doc_id`` loses against any other.
+one of several such rows. A null ``doc_id`` loses against any other. Further columns
+are kept, whatever their names.
 
 Empty inputs give empty results. A null text counts as an empty one.
 """
@@ -60,12 +61,14 @@ def match_copies(
     docs: DataFrame,
     salts: int = SALTS,
     digest: Callable[[Column], Column] = sha256,
+    row: str | None = None,
 ) -> DataFrame:
     """One stored row per document: ``doc_id, digest, text_no, keep_id, group_size`` and ``ROW``.
 
     If different texts share a digest, ``text_no`` tells them apart and their
     documents are matched by whole text; with SHA-256 that is never needed.
-    Documents that have no ``ROW`` yet are numbered here.
+    ``row`` is the column that names the documents' rows; without one they are
+    numbered here.
     """
     groups = copy_groups(docs, salts, digest)
     per_digest = cut(
@@ -76,7 +79,7 @@ def match_copies(
         )
     )
     text = ascii_lower(F.col("text"))
-    number = [ROW] if ROW in docs.columns else []
+    number = [F.col(row).alias(ROW)] if row else []
     ids = docs.select("doc_id", *number, digest(text).alias("digest"))
     alone = per_digest.where("texts = 1").select("digest", F.lit(0).cast("long").alias("text_no"), "keep_id", "group_size")
     found = ids.join(alone, "digest")
@@ -109,10 +112,13 @@ def find_copies(
     )
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of every group of equal texts, all columns kept."""
-    stored = numbered(docs)
-    return keep_rows(stored, winners(match_copies(stored)))
+def drop_copies(docs: DataFrame, from_files: bool = False) -> DataFrame:
+    """``docs`` with one row of every group of equal texts, all columns kept.
+
+    ``from_files`` saves a copy of ``docs`` that are read from Parquet files as they are.
+    """
+    stored, row = numbered(docs, from_files)
+    return keep_rows(stored, row, winners(match_copies(stored, row=row)))
 
 
 def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,9 +66,12 @@ def fingerprint(text: str | None, length: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows ``doc_id, bits``: the fingerprint as a signed 64-bit integer. A ``ROW`` is passed on."""
-    ids = ["doc_id", *([ROW] if ROW in docs.columns else [])]
+def fingerprints(docs: DataFrame, length: int = SHINGLE_WORDS, row: str | None = None) -> DataFrame:
+    """Rows ``doc_id, bits``: the fingerprint as a signed 64-bit integer.
+
+    A column ``row`` that names the documents' rows is passed on as ``ROW``.
+    """
+    ids = {"doc_id": "long"} | ({ROW: "string"} if row else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -76,9 +79,8 @@ def fingerprints(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
             signed = pa.array(np.array(bits, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([*map(batch.column, ids), signed], [*ids, "bits"])
 
-    return docs.select(*(F.col(name).cast("long") for name in ids), F.col("text").cast("string")).mapInArrow(
-        run, ", ".join(f"{name} long" for name in [*ids, "bits"])
-    )
+    columns = [F.col("doc_id").cast("long"), *([F.col(row).alias(ROW)] if row else []), F.col("text").cast("string")]
+    return docs.select(*columns).mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in (ids | {"bits": "long"}).items()))
 
 
 def bit_planes(bits: np.ndarray) -> np.ndarray:
@@ -235,13 +237,15 @@ def whole_groups(
         yield ids, bits, meeting
 
 
-def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Rows ``doc_id, bits, component, component_id``; one per document. A ``ROW`` is passed on.
+def near_groups(
+    docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADIUS, row: str | None = None
+) -> DataFrame:
+    """Rows ``doc_id, bits, component, component_id``, and ``ROW`` if ``row`` names one; one per document.
 
     ``component`` names the documents linked with this one, directly or through
     others, itself included; ``component_id`` is their smallest ``doc_id``.
     """
-    prints = cut(fingerprints(docs, length))
+    prints = cut(fingerprints(docs, length, row))
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
     links = fingerprint_links(distinct.select(F.col("bits").alias("id"), "bits"), radius)
     groups = connected_components(distinct.select(F.col("bits").alias("id")), links)
@@ -251,11 +255,16 @@ def near_groups(docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADI
     return prints.join(named, "bits")
 
 
-def drop_near_copies(docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one row of every group: the one with the smallest id, and of several such rows the first."""
-    stored = numbered(docs)
-    best = near_groups(stored, length, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(stored, best.groupBy("component").agg(F.min(ROW).alias(ROW)))
+def drop_near_copies(
+    docs: DataFrame, length: int = SHINGLE_WORDS, radius: int = RADIUS, from_files: bool = False
+) -> DataFrame:
+    """``docs`` with one row of every group: the one with the smallest id, or one of several such rows.
+
+    ``from_files`` saves a copy of ``docs`` that are read from Parquet files as they are.
+    """
+    stored, row = numbered(docs, from_files)
+    best = near_groups(stored, length, radius, row).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return keep_rows(stored, row, best.groupBy("component").agg(F.min(ROW).alias(ROW)))
 
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,14 +21,14 @@ TEXTS = [
     BASE * 30,
     "x" * 3000 + " 漢字 😀 ▁ <|endoftext|> don't  we'll\n\n go ",
 ]
-SCHEMA = "doc_id long, text string, lang string, score double, digest string, bits long"
+SCHEMA = "doc_id long, text string, lang string, score double, digest string, bits long, __row string"
 
 
 @pytest.fixture()
 def docs(spark):
     """Documents with odd texts, a row without id and extra columns whose names operators use."""
-    rows = [(i, text, "en", 0.5, "d", i) for i, text in enumerate(TEXTS, start=1)]
-    return spark.createDataFrame([*rows, (None, "one", None, None, None, None)], SCHEMA)
+    rows = [(i, text, "en", 0.5, "d", i, "r") for i, text in enumerate(TEXTS, start=1)]
+    return spark.createDataFrame([*rows, (None, "one", None, None, None, None, None)], SCHEMA)
 
 
 @pytest.fixture()

@@ -60,6 +60,15 @@ def test_one_row_of_each_text_is_marked_as_kept(docs, digest):
     assert sorted(r.doc_id for r in found.where("kept").collect()) == [2, 3, 4, 6, 7, 8, 9, 11, 12, 13]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, simhash.drop_near_copies])
+def test_rows_of_files_need_no_copy(spark, docs, scratch, drop):
+    docs.union(docs).write.parquet(f"{scratch}/docs")
+    stored = spark.read.parquet(f"{scratch}/docs")
+    found, expected = drop(stored, from_files=True), drop(docs)
+    assert found.columns == expected.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def plain_fingerprint(text: str | None) -> int:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lower)
