@@ -23,28 +23,37 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import read
 
-RING_BITS = 14
+LEAST_RING_BITS = 14
 VIRTUAL_NODES = 64
 RANGES = "arc int, first long, last long, shard int, first_slot long"
 
 
-def arc_of(*key: Column) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(*key), 64 - RING_BITS), F.lit(1 << RING_BITS)).cast("int")
+def ring_hash(*key: Column) -> Column:
+    return F.xxhash64(*key)
+
+
+def arc_of(position: Column, ring_bits: int) -> Column:
+    """The arc of a hash on a ring of ``2 ** ring_bits`` arcs."""
+    return F.pmod(F.shiftright(position, 64 - ring_bits), F.lit(1 << ring_bits)).cast("int")
 
 
 def owners_of_arcs(spark: SparkSession, shards: int, virtual_nodes: int = VIRTUAL_NODES) -> list[int]:
-    """The shard that owns each arc of the ring.
+    """The shard that owns each arc of the ring; every shard owns one at least.
 
     The virtual nodes of a shard depend on its number alone, so one more shard
-    takes arcs from the others and changes no other arc.
+    takes arcs from the others and changes no other arc. The ring is as fine as
+    the number of shards needs.
     """
-    shard = F.floor(F.col("id") / virtual_nodes).cast("int")
-    nodes = spark.range(shards * virtual_nodes).select(
-        arc_of(F.lit("node"), F.col("id")).alias("arc"), shard.alias("shard")
-    )
-    at = {row[0]: row[1] for row in nodes.groupBy("arc").agg(F.max("shard")).collect()}
+    nodes = spark.range(shards * virtual_nodes).select("id", ring_hash(F.lit("node"), F.col("id")))
+    nodes = sorted((id_ // virtual_nodes, position) for id_, position in nodes.collect())
+    bits = LEAST_RING_BITS
+    while True:
+        at = {(position >> (64 - bits)) % (1 << bits): shard for shard, position in nodes}
+        if len(set(at.values())) == shards:
+            break
+        bits += 1
     owner = at[min(at)]
-    owners = [0] * (1 << RING_BITS)
+    owners = [0] * (1 << bits)
     for arc in reversed(range(len(owners))):
         owner = at.get(arc, owner)
         owners[arc] = owner
@@ -73,10 +82,16 @@ def settle(counts: dict[int, int], owners: list[int], room: list[int]) -> list[t
         taken = take(arc, 0, owners[arc])
         if taken < counts[arc]:
             left[arc] = taken
+    # Arcs whose shards are full are passed only once.
+    onward = [(arc + 1) % len(owners) for arc in range(len(owners))]
     for arc, taken in left.items():
-        step = arc
         while taken < counts[arc]:
-            step = (step + 1) % len(owners)
+            step, passed = arc, []
+            while filled[owners[step]] == room[owners[step]]:
+                passed.append(step)
+                step = onward[step]
+            for full in passed:
+                onward[full] = step
             taken = take(arc, taken, owners[step])
     return ranges
 
@@ -85,7 +100,7 @@ def assign_shards(docs: DataFrame, shards: int, virtual_nodes: int = VIRTUAL_NOD
     """Rows ``doc_id, size, text_crc32, shard, slot``; one per document."""
     spark = docs.sparkSession
     owners = owners_of_arcs(spark, shards, virtual_nodes)
-    arc = arc_of(F.lit("key"), F.col("doc_id"))
+    arc = arc_of(ring_hash(F.lit("key"), F.col("doc_id")), len(owners).bit_length() - 1)
     counts = {row[0]: row[1] for row in docs.groupBy(arc.alias("arc")).count().collect()}
     ranges = settle(counts, owners, capacities(sum(counts.values()), shards))
     rows = docs.select(

@@ -149,3 +149,9 @@ def test_one_more_shard_moves_few_rows(spark):
     before, after = ({r.doc_id: r.shard for r in sharding.assign_shards(rows, n).collect()} for n in (9, 10))
     moved = sum(before[i] != after[i] for i in before)
     assert moved < 0.4 * len(before)  # a plain modulo would move nine tenths
+
+
+def test_thousands_of_shards_are_even(spark):
+    rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    counts = sharding.assign_shards(rows, 2000).groupBy("shard").count().collect()
+    assert len(counts) == 2000 and {r["count"] for r in counts} == {4, 5}
