@@ -91,11 +91,17 @@ def in_turn(tables: list[Broadcast], kept: int) -> Iterator[Model]:
         yield table.value if i < kept or path is None else table.load_from_path(path)
 
 
+def drawn(doc_id: Column, rows: Column, per_language: int) -> Column:
+    """Whether a hash puts a document among about ``per_language`` of ``rows``."""
+    share = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)).cast("double") / (1 << 30)
+    return share * rows < per_language
+
+
 def draw(labelled: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` documents of each language, chosen by a hash of the id."""
     counts = F.broadcast(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("rows") < per_language * (1 << 30)
-    return labelled.join(counts, "lang").where(chance).select("lang", "text")
+    chosen = drawn(F.col("doc_id"), F.col("rows"), per_language)
+    return labelled.join(counts, "lang").where(chosen).select("lang", "text")
 
 
 def count_grams(sample: DataFrame) -> DataFrame:
