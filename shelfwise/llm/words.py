@@ -16,12 +16,14 @@ from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfwise.llm.worker import worker_state
 
 # Longer parts are hardly ever repeated, so they are not worth the memory.
 LONGEST_KEPT = 48
-MOST_KEPT = 1_200_000
+MOST_KEPT = 600_000
 ENCODED_AT_ONCE = 20_000
 
 _NEXT_TO_SPACE = re.compile(r" \s|\s ")
@@ -36,17 +38,27 @@ def parts(text: str) -> list[str]:
 
 
 class PartCache(dict):
-    """A dictionary that computes missing values and keeps a bounded number of them."""
+    """A dictionary that computes missing values and keeps a bounded number of them.
+
+    When it is full, its content becomes the older generation, from which parts
+    are taken back when they occur again; only what was not met since is forgotten.
+    """
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
+
+    def make_room(self, number: int) -> None:
+        if len(self) + number > MOST_KEPT:
+            self.older = dict(self)
+            self.clear()
 
     def __missing__(self, part: str):
-        value = self.compute(part)
+        value = self.older.get(part)
+        if value is None:
+            value = self.compute(part)
         if len(part) <= LONGEST_KEPT:
-            if len(self) >= MOST_KEPT:
-                self.clear()
+            self.make_room(1)
             self[part] = value
         return value
 
@@ -72,16 +84,17 @@ class PartwiseEncoder:
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, found: set[str]) -> None:
+    def _learn(self, found: Iterable[str]) -> None:
         """Encode the new ones among some parts together, with a special token between them."""
         if self._border is None:
             return
-        known = self._later
-        new = [p for p in found if p not in known and len(p) <= LONGEST_KEPT and self._border not in p]
-        if len(known) + len(new) > MOST_KEPT:
-            needed = {part: known[part] for part in found if part in known}
-            known.clear()
-            known.update(needed)
+        known, older = self._later, self._later.older
+        new = [
+            part
+            for part in found
+            if part not in known and part not in older and len(part) <= LONGEST_KEPT and self._border not in part
+        ]
+        known.make_room(len(new))
         for at in range(0, len(new), ENCODED_AT_ONCE):
             some = new[at : at + ENCODED_AT_ONCE]
             joined = "".join(f" {part}{self._border}" for part in some)
@@ -92,13 +105,38 @@ class PartwiseEncoder:
                 (part, ids[start:end]) for part, start, end in zip(some, [0, *(end + 4 for end in ends)], ends)
             )
 
+    def _encode_spaced(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose spaces all stand alone, by way of Arrow's dictionary of their words."""
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = words.values.dictionary_encode()
+        vocabulary, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self._learn(vocabulary)
+        encoded = list(map(self._later.__getitem__, vocabulary))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        starts, counts = (np.cumsum(sizes) - sizes)[word], sizes[word]
+        ends = np.cumsum(counts)
+        # Every word's ids are gathered from those of the dictionary.
+        source = np.repeat(starts - ends + counts, counts) + np.arange(ends[-1])
+        ids = memoryview(np.frombuffer(b"".join(encoded), np.uint32)[source]).cast("B")
+        edges = words.offsets.to_numpy()
+        later, last = 4 * ends[edges[:-1]], 4 * ends[edges[1:] - 1]
+        firsts = map(vocabulary.__getitem__, word[edges[:-1]])
+        return [self._first[first] + ids[a:b] for first, a, b in zip(firsts, later.tolist(), last.tolist())]
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's ids as unsigned 32-bit integers; none for a null or empty text."""
-        cut = [parts(text) if text else [] for text in texts]
-        firsts = [self._first[some.pop(0)] if some else b"" for some in cut]
-        self._learn(set(chain.from_iterable(cut)))
-        later = self._later.__getitem__
-        return [first + b"".join(map(later, some)) for first, some in zip(firsts, cut)]
+        texts = list(texts)
+        found = [b""] * len(texts)
+        spaced = [i for i, text in enumerate(texts) if text and not _NEXT_TO_SPACE.search(text)]
+        if spaced:
+            for i, ids in zip(spaced, self._encode_spaced([texts[i] for i in spaced])):
+                found[i] = ids
+        others = sorted({i for i, text in enumerate(texts) if text} - set(spaced))
+        cut = [parts(texts[i]) for i in others]
+        self._learn(set(chain.from_iterable(some[1:] for some in cut)))
+        for i, some in zip(others, cut):
+            found[i] = self._first[some[0]] + b"".join(map(self._later.__getitem__, some[1:]))
+        return found
 
 
 def partwise_encoder(tokenizer_file: str) -> PartwiseEncoder:
