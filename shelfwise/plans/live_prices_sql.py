@@ -21,8 +21,7 @@ FROM sale_sheet
 
 _REJECTED = """
 EXISTS (SELECT 1 FROM (SELECT unnest(CAST(json_extract(
-            CASE WHEN json_valid(r.body) AND json_type(r.body, '$.errors') = 'ARRAY' THEN r.body
-                 ELSE '{"errors":[]}' END, '$.errors[*]') AS JSON[])) AS error) e
+            CASE WHEN json_valid(r.body) THEN r.body ELSE '{}' END, '$.errors[*]') AS JSON[])) AS error) e
         WHERE json_extract_string(e.error, '$.sku') = i.card_id)
 """
 
