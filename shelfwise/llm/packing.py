@@ -5,8 +5,8 @@ document is cut. The pieces are dealt into blocks of bounded size, and each bloc
 is packed by a grouping genetic algorithm, whose genes are whole sequences:
 
 - a child takes over well-filled sequences from one parent, keeps those of the
-  other that hold none of their pieces, and puts the displaced pieces where they
-  fit best;
+  other that hold none of their pieces, swaps displaced pieces for others where that
+  fills a sequence better, and puts the rest where it fits best;
 - every block has several islands with a population each, which evolve in tasks
   of their own; after an epoch each island's best packing moves on to the next;
 - a block is done when it needs no more sequences than its tokens fill;
@@ -22,6 +22,7 @@ from __future__ import annotations
 import random
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import combinations
 from zlib import crc32
 
 import pyarrow as pa
@@ -38,6 +39,9 @@ ISLANDS = 2
 EPOCHS = 3
 POPULATION = 6
 GENERATIONS = 30
+# How many sequences get a chance to swap pieces in a generation, and from how many pieces of either side.
+REFILLED = 32
+SWAPPED = 6
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -112,8 +116,32 @@ class Block:
         # The emptiest sequence gives up its pieces too, so that one may be saved.
         emptiest = max(range(len(kept)), key=lambda i: self.room(kept[i]))
         displaced += kept.pop(emptiest)
+        # So do some others, or all packings would soon be alike.
+        for _ in range(min(self.rng.randrange(4), len(kept) - 1)):
+            displaced += kept.pop(self.rng.randrange(len(kept)))
+        self.replace(kept, displaced)
         return self.fit(self.longest_first(displaced), kept)
 
+    def replace(self, sequences: Sequences, loose: list[int]) -> None:
+        """Swap up to three pieces of some sequences for one or two loose ones that fill them better.
+
+        Loose pieces become smaller that way, and fit in more easily afterwards.
+        """
+        for sequence in self.rng.sample(sequences, min(len(sequences), REFILLED)):
+            room = self.room(sequence)
+            some = self.rng.sample(sequence, min(len(sequence), SWAPPED))
+            outs = [out for size in (1, 2, 3) for out in combinations(some, size)]
+            for out in outs if room else ():
+                given = sum(map(self.lengths.__getitem__, out))
+                offered = self.rng.sample(loose, min(len(loose), SWAPPED))
+                ins = [i for size in (1, 2) for i in combinations(offered, size)]
+                gains = [sum(map(self.lengths.__getitem__, i)) - given for i in ins]
+                best = max((g, i) for g, i in zip([*gains, 0], [*ins, ()]) if g <= room)
+                if best[0] > 0:
+                    sequence[:] = [piece for piece in sequence if piece not in out] + list(best[1])
+                    loose[:] = [piece for piece in loose if piece not in best[1]] + list(out)
+                    break
+
     def evolve(self, elites: list[Sequences], generations: int) -> Sequences:
         """The best packing after some generations, starting with ``elites`` among the population."""
         everything = list(range(len(self.lengths)))
@@ -129,6 +157,8 @@ class Block:
                 break
             mother, father = self.rng.sample(ranked[: POPULATION // 2 + 1], 2)
             child = self.cross(mother[2], father[2])
+            if any(self.cost(child) == cost for cost, _, _ in ranked):
+                continue
             ranked[-1] = (self.cost(child), POPULATION + generation, child)
             ranked.sort(key=lambda p: p[:2])
         return ranked[0][2]

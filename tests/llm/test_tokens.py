@@ -121,12 +121,13 @@ def test_evolution_saves_sequences():
     import random
 
     lengths = [44, 24, 24, 22, 21, 17, 8, 8, 6, 6] * 3
-    block = packing.Block(lengths, 60, random.Random(5))
-    first = block.fit(block.longest_first(list(range(len(lengths)))), [])
-    best = block.evolve([first], 400)
-    assert len(best) <= len(first)
-    assert sorted(piece for sequence in best for piece in sequence) == list(range(len(lengths)))
-    assert all(block.room(sequence) >= 0 for sequence in best)
+    for seed in range(5):
+        block = packing.Block(lengths, 60, random.Random(seed))
+        first = block.fit(block.longest_first(list(range(len(lengths)))), [])
+        best = block.evolve([first], 400)
+        assert len(first) == 10 and len(best) == 9
+        assert sorted(piece for sequence in best for piece in sequence) == list(range(len(lengths)))
+        assert all(block.room(sequence) >= 0 for sequence in best)
 
 
 def test_partly_empty_sequences_of_blocks_are_merged(spark):
