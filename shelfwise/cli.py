@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from shelfwise.plans import catalog, funnel, ingest, pricing, repricing, responses, stock
+from shelfwise.plans import catalog, daily, funnel, ingest, pricing, repricing, responses, stock
 from shelfwise.schemas import (
     JOURNEY,
     PRICE_BOOK,
@@ -115,6 +115,16 @@ def sale_requests(spark: SparkSession, args) -> str:
     return publish(df, args.target)
 
 
+def daily_update(spark: SparkSession, args) -> str:
+    """Run the day's four loads; fails at the end, naming each load that failed."""
+    report = daily.daily_update(spark, args.input, args.target, _date(args.as_of) or dt.date.today())
+    publish(report, f"{args.target.rstrip('/')}/report")
+    failed = [f"{row.load}: {row.error}" for row in report.where("not succeeded").collect()]
+    if failed:
+        raise RuntimeError("\n".join(failed))
+    return args.target
+
+
 def _load(spec: str):
     module_name, _, attr = spec.partition(":")
     module = __import__(module_name, fromlist=[attr])
@@ -206,6 +216,7 @@ def stream(spark: SparkSession, args) -> str:
 COMMANDS = {
     "price-book": price_book,
     "price-patch": price_patch,
+    "daily-update": daily_update,
     "warehouse-snapshot": warehouse_snapshot,
     "store-snapshot": store_snapshot,
     "store-history": store_history,

@@ -178,3 +178,18 @@ def test_commands_read_workbooks(spark, data_root, scratch):
               "--partner-id", "p1", "--start-date", "2025-03-15"], spark)
     req = read_current(spark, f"{scratch}/sr").collect()[0]
     assert req.request_id == "sale:s.xlsx#1" and '"parent_sku":"007"' in req.body
+
+
+def test_a_failed_load_stops_no_other(spark, data_root, scratch):
+    """After the last day of the balances only the store snapshot has nothing to publish."""
+    folder = str(data_root / "sf0.001")
+    args = ["daily-update", "--input", folder, "--target", f"{scratch}/all", "--as-of"]
+    cli.main([*args, "2025-03-15"], spark)
+    before = read_current(spark, f"{scratch}/all/store_snapshot_refresh").count()
+    with pytest.raises(RuntimeError, match=r"^store_snapshot_refresh: [^\n]*$"):
+        cli.main([*args, "2025-04-05"], spark)
+    assert read_current(spark, f"{scratch}/all/store_snapshot_refresh").count() == before
+    report = {r.load: r for r in read_current(spark, f"{scratch}/all/report").collect()}
+    assert [name for name, r in report.items() if not r.succeeded] == ["store_snapshot_refresh"]
+    assert report["funnel_views_backfill"].rows_out == read_table(spark, folder, "journey").count()
+    assert report["store_snapshot_refresh"].rows_out is None and len(report) == 4
