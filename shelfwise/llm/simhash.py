@@ -4,15 +4,17 @@ A document's fingerprint has a bit for each of the 64 bits of a hash, set if
 more than half of the document's shingles have it. Documents whose fingerprints
 differ in at most ``radius`` bits are linked, and linked documents form a group.
 
-Equal fingerprints are first collapsed to one row. Cut into ``radius + 1``
-bands, two fingerprints within the radius agree in at least one band, so only
-rows that share a band's value meet. There each fingerprint is compared with 64
-others at a time: the fingerprints are stored as bit planes, differing bits are
-added to bitwise carry-save counters, and a block is abandoned as soon as all of
-its 64 counters exceed the radius. Of the pairs found, a task reports only
-enough links to connect them (no more than it has rows).
-
-Bands with very many fingerprints are split into parts, and every two parts meet
+Equal fingerprints are first collapsed to one row. Cut into ``radius + 3`` bands,
+two fingerprints within the radius agree in at least three bands, so only rows
+that share the values of some three bands meet. With a radius of 3 that is half
+of all bits: a billion unrelated fingerprints have hardly any group of more than
+a few rows. There each fingerprint is compared with 64 others at a time: the
+fingerprints are stored as bit planes, differing bits are added to bitwise
+carry-save counters, and a block is abandoned as soon as all of its 64 counters
+exceed the radius. Of the pairs found, a task reports only enough links to
+connect them (no more than it has rows).
+
+Groups with very many fingerprints are split into parts, and every two parts meet
 in a task of their own, so no task grows with the largest group and no pair is
 left out.
 
@@ -24,11 +26,11 @@ one row is kept, also if ids repeat or are missing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import ROW, cut, keep_rows, numbered, read
@@ -37,6 +39,7 @@ from shelfwise.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 RADIUS = 3
+SHARED_BANDS = 3
 HASH_SEED = 42
 PART_ROWS = 1 << 15
 WORDS_AT_ONCE = 1 << 16
@@ -171,22 +174,25 @@ def near_links(bits: np.ndarray, group_end: np.ndarray, radius: int, at_once: in
     return links.root
 
 
+def meeting_keys(bits: str, radius: int = RADIUS) -> Column:
+    """Keys of a fingerprint; two fingerprints within the radius have one in common.
+
+    There is a key for every choice of ``SHARED_BANDS`` bands: a hash of the bits in them.
+    """
+    bands = radius + SHARED_BANDS
+    edges = [64 * band // bands for band in range(bands + 1)]
+    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    chosen = [sum(some) for some in combinations(masks, SHARED_BANDS)]
+    signed = [mask - (mask >> 63 << 64) for mask in chosen]
+    return F.array(*(F.xxhash64(F.lit(mask), F.col(bits).bitwiseAND(F.lit(mask))) for mask in signed))
+
+
 def fingerprint_links(prints: DataFrame, radius: int = RADIUS, part_rows: int = PART_ROWS) -> DataFrame:
     """Links ``u, v`` that connect all fingerprints within the radius.
 
     ``prints`` has distinct ``bits`` and a distinct ``id`` for each.
     """
-    width = -(-64 // (radius + 1))
-    bands = F.array(
-        *(
-            F.struct(
-                F.lit(band).alias("band"),
-                F.shiftrightunsigned("bits", band * width).bitwiseAND((1 << width) - 1).alias("value"),
-            )
-            for band in range(radius + 1)
-        )
-    )
-    rows = prints.select("id", "bits", F.explode(bands).alias("key"))
+    rows = prints.select("id", "bits", F.explode(meeting_keys("bits", radius)).alias("key"))
     crowded = (
         rows.groupBy("key")
         .count()

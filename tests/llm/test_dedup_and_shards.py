@@ -155,3 +155,24 @@ def test_thousands_of_shards_are_even(spark):
     rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
     counts = sharding.assign_shards(rows, 2000).groupBy("shard").count().collect()
     assert len(counts) == 2000 and {r["count"] for r in counts} == {4, 5}
+
+
+@pytest.mark.parametrize("radius", [0, 1, 3, 5])
+def test_close_fingerprints_share_a_key(spark, radius):
+    rng = np.random.default_rng(radius)
+    pairs = []
+    for bits in rng.integers(-(2**63), 2**63, 300):
+        flipped = rng.choice(64, radius, replace=False).astype(np.uint64)
+        other = np.bitwise_xor.reduce(np.uint64(1) << flipped, initial=bits.view(np.uint64))
+        pairs.append((int(bits), int(other.view(np.int64))))
+    rows = spark.createDataFrame(pairs, "a long, b long")
+    keys = [simhash.meeting_keys(name, radius) for name in ("a", "b")]
+    assert rows.where(F.arrays_overlap(*keys)).count() == len(pairs)
+
+
+def test_unrelated_fingerprints_hardly_meet(spark):
+    """Groups stay small however many fingerprints there are."""
+    for rows in (10_000, 200_000):
+        prints = spark.range(rows).select(F.xxhash64("id").alias("bits"))
+        groups = prints.select(F.explode(simhash.meeting_keys("bits")).alias("key")).groupBy("key").count()
+        assert groups.agg(F.max("count")).first()[0] <= 4
