@@ -30,7 +30,7 @@ from shelfwise.schemas import (
 )
 from shelfwise.session import build_session
 from shelfwise.sinks.market import market_sender
-from shelfwise.sinks.publish import publish, read_current
+from shelfwise.sinks.publish import publish, publish_days, read_current
 from shelfwise.sources.tables import read_table, stream_path, table_path
 from shelfwise.streaming import jobs as streams
 
@@ -161,25 +161,25 @@ def deliver(spark: SparkSession, args) -> str:
     return publish(merged, args.target)
 
 
-def _publish_stock(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
-    publish(job.state(), f"{root}/table", partition_by=["date"])
+def _publish_stock(spark: SparkSession, args, job: streams.StreamJob, added: DataFrame, root: str) -> None:
+    publish_days(job.state(), f"{root}/table", added)
 
 
-def _publish_costs(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+def _publish_costs(spark: SparkSession, args, job: streams.StreamJob, added: DataFrame, root: str) -> None:
     publish(streams.cost_stream_answer(job), f"{root}/table")
 
 
-def _publish_facts(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+def _publish_facts(spark: SparkSession, args, job: streams.StreamJob, added: DataFrame, root: str) -> None:
     journey = read_table(spark, args.input, "journey")
-    publish(streams.funnel_stream_answer(job, journey), f"{root}/table", partition_by=["date"])
+    publish_days(streams.funnel_stream_answer(job, journey), f"{root}/table", added)
     publish(job.side_rows(), f"{root}/quarantine")
 
 
-def _publish_status(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+def _publish_status(spark: SparkSession, args, job: streams.StreamJob, added: DataFrame, root: str) -> None:
     publish(streams.request_status_answer(job), f"{root}/table")
 
 
-def _publish_book(spark: SparkSession, args, job: streams.StreamJob, root: str) -> None:
+def _publish_book(spark: SparkSession, args, job: streams.StreamJob, added: DataFrame, root: str) -> None:
     costs, book = read_table(spark, args.input, "cost_files"), read_table(spark, args.input, "price_book")
     as_of = _date(args.as_of)
     publish(streams.price_book_stream_answer(job, costs, book, as_of), f"{root}/table")
@@ -201,12 +201,13 @@ def stream(spark: SparkSession, args) -> str:
     New files of the stream's table under ``--input`` are its input; state
     and checkpoint live under ``--target``, so a restarted command resumes.
     After every micro-batch the current answer becomes the newest version of
-    ``<target>/table``; rows put aside go to ``<target>/quarantine``.
+    ``<target>/table``; rows put aside go to ``<target>/quarantine``. Of store
+    stock and funnel facts, only the days that the micro-batch touched are written.
     """
     table, make, publish_answer = _STREAMS[args.stream]
     root = args.target.rstrip("/")
     job = make(spark, f"{root}/state")
-    job.after_batch = lambda done: publish_answer(spark, args, done, root)
+    job.after_batch = lambda done, added: publish_answer(spark, args, done, added, root)
     source = stream_path(spark, table_path(args.input, table), TABLES[table])
     query = job.start(source, f"{root}/checkpoint", processing_time=args.every)
     query.awaitTermination()

@@ -12,8 +12,9 @@ executor from a sample of that leaf, and so on below. So leaves stay small and t
 work per query stays the same however many vectors there are. At every level the
 number of leaves to visit is calibrated with the same queries.
 
-Only copies of one vector can't be told apart by a tree. Candidates of a large leaf are split into parts and its queries into blocks. Every
-part meets every block in a task of their own, so no task grows with the leaf.
+Only copies of one vector can't be told apart by a tree. Candidates of a leaf that
+stays large are split into parts and its queries into blocks. Every part meets
+every block in a task of their own, so no task grows with the leaf.
 
 Distances are Euclidean, computed in double precision on the original vectors.
 Vectors that are null or zero, hold null or non-finite components, or have

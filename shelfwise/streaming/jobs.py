@@ -55,7 +55,7 @@ class StreamJob:
     ``reduce_batch`` turns a micro-batch of input rows into log rows;
     ``fold`` combines log rows into log rows and must be associative, so the
     fold of folds is the fold of everything. ``after_batch`` is called with the
-    job once a micro-batch is in the log, for example to publish the answer.
+    job and a micro-batch's log rows once they are stored, for example to publish the answer.
     """
 
     spark: SparkSession
@@ -65,7 +65,7 @@ class StreamJob:
     fold: Callable[[DataFrame], DataFrame]
     side: Callable[[DataFrame], DataFrame] | None = None
     side_schema: StructType | None = None
-    after_batch: Callable[[StreamJob], None] | None = None
+    after_batch: Callable[[StreamJob, DataFrame], None] | None = None
 
     @property
     def log(self) -> BatchLog:
@@ -79,13 +79,15 @@ class StreamJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch: append its reduction, then compact now and then."""
-        self.log.append(self.reduce_batch(batch), batch_id)
+        added = self.log.append(self.reduce_batch(batch), batch_id)
         if self.side is not None:
             self.side_log.append(self.side(batch), batch_id)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             self.log.compact(self.fold, batch_id)
+            if self.side is not None:
+                self.side_log.compact(lambda rows: rows, batch_id)
         if self.after_batch is not None:
-            self.after_batch(self)
+            self.after_batch(self, self.spark.read.schema(self.log_schema).parquet(added))
 
     def start(
         self,

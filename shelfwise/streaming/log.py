@@ -2,7 +2,7 @@
 
 Each micro-batch of a stream writes its partial result (per-key sums, the
 greatest row per key, candidate rows) once, into
-``<root>/batch=<id>/<attempt>``. Spark's commit protocol writes ``_SUCCESS``
+``<root>/<section>/batch=<id>/<attempt>``. Spark's commit protocol writes ``_SUCCESS``
 only after the whole attempt is committed. When a micro-batch is run again
 after a failure, its new attempt holds the same rows, and readers take one
 committed attempt per batch id, so no input row is ever counted twice.
@@ -10,9 +10,10 @@ committed attempt per batch id, so no input row is ever counted twice.
 The current state is a fold (an aggregation) over the log: writes cost the
 size of a batch, not the size of the state, and the fold is an ordinary
 distributed aggregation. Every so often a stream folds the log into one
-compacted entry, ``<root>/upto=<id>/<attempt>``; readers then take the
-newest compacted entry plus the batches after it, so read cost stays bounded
-by the state size plus a few recent batches.
+compacted entry, ``<root>/after=<id>/state/<attempt>``, which opens a new
+section of the log. Readers take the newest section only: its compacted entry
+and the batches after it. So neither what they read nor the folders they list
+grow with the number of past batches.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SUCCESS = "_SUCCESS"
+from shelfwise.sinks.publish import committed_versions, folders
+
 _BATCH = "batch="
-_UPTO = "upto="
+_AFTER = "after="
+_FIRST = "start"
 
 
 class BatchLog:
@@ -34,52 +37,41 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hpath.getFileSystem(conf), hpath
-
-    def _committed(self, prefix: str) -> dict[int, str]:
-        fs, root = self._fs(self.root)
-        if not fs.exists(root):
-            return {}
-        jvm = self.spark.sparkContext._jvm
-        out: dict[int, str] = {}
-        for entry in fs.listStatus(root):
-            name = entry.getPath().getName()
-            if not (entry.isDirectory() and name.startswith(prefix)):
-                continue
-            attempts = sorted(
-                a.getPath().toString()
-                for a in fs.listStatus(entry.getPath())
-                if a.isDirectory()
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), _SUCCESS))
-            )
-            if attempts:
-                out[int(name[len(prefix):])] = attempts[-1]
-        return out
-
-    def _write(self, df: DataFrame, prefix: str, batch_id: int) -> str:
-        path = f"{self.root}/{prefix}{batch_id:020d}/{uuid.uuid4().hex}"
+    def _attempt(self, entry: str) -> str | None:
+        """A committed attempt at writing ``entry``."""
+        attempts = committed_versions(self.spark, entry, "")
+        return f"{entry}/{attempts[-1]}" if attempts else None
+
+    def _section(self) -> tuple[str, str | None, int]:
+        """The newest section, its compacted entry and the last batch folded into that."""
+        for name in reversed(folders(self.spark, self.root, _AFTER)):
+            if state := self._attempt(f"{self.root}/{name}/state"):
+                return f"{self.root}/{name}", state, int(name[len(_AFTER) :])
+        return f"{self.root}/{_FIRST}", None, -1
+
+    def _write(self, df: DataFrame, entry: str) -> str:
+        path = f"{entry}/{uuid.uuid4().hex}"
         df.select(*self.schema.names).write.mode("errorifexists").parquet(path)
         return path
 
     def append(self, df: DataFrame, batch_id: int) -> str:
         """Write one micro-batch's result as a new attempt of ``batch_id``."""
-        return self._write(df, _BATCH, batch_id)
+        return self._write(df, f"{self._section()[0]}/{_BATCH}{batch_id:020d}")
+
+    def _entries(self) -> tuple[str | None, dict[int, str]]:
+        section, state, upto = self._section()
+        batches = {int(name[len(_BATCH) :]): name for name in folders(self.spark, section, _BATCH)}
+        attempts = {batch: self._attempt(f"{section}/{name}") for batch, name in batches.items() if batch > upto}
+        return state, {batch: path for batch, path in attempts.items() if path}
 
     def committed_batches(self) -> list[int]:
-        """Ids of the micro-batches with a committed entry."""
-        return sorted(self._committed(_BATCH))
+        """Ids of the micro-batches with a committed entry since the log was last compacted."""
+        return sorted(self._entries()[1])
 
     def paths(self) -> list[str]:
         """The newest compacted entry and every committed batch after it."""
-        compacted = self._committed(_UPTO)
-        upto = max(compacted) if compacted else -1
-        batches = self._committed(_BATCH)
-        tail = [p for b, p in sorted(batches.items()) if b > upto]
-        return ([compacted[upto]] if compacted else []) + tail
+        state, batches = self._entries()
+        return ([state] if state else []) + [batches[batch] for batch in sorted(batches)]
 
     def read(self) -> DataFrame:
         """The log's entries, one committed attempt per batch id."""
@@ -94,4 +86,4 @@ class BatchLog:
         ``fold`` must map log rows to log rows of the same schema (an
         associative aggregation), so a fold of folds equals the fold of all.
         """
-        return self._write(fold(self.read()), _UPTO, upto_batch)
+        return self._write(fold(self.read()), f"{self.root}/{_AFTER}{upto_batch:020d}/state")

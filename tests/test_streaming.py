@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import funnel, pricing, responses, stock
 from shelfwise.schemas import TABLES
+from shelfwise.sinks.publish import folders, publish_days, read_current
 from shelfwise.sources.tables import read_table, stream_path
 from shelfwise.streaming import jobs
 
@@ -115,6 +116,7 @@ def test_compaction_keeps_the_answer(spark, folder, scratch, monkeypatch):
     parts = [F.pmod(F.col("InitialStatus"), F.lit(5)) == k for k in range(5)] + [F.col("InitialStatus").isNull()]
     for batch_id, part in enumerate(parts):
         job.process(balances.where(part), batch_id)
+        job.process(balances.where(part), batch_id)  # as after a stop before the checkpoint was written
     assert len(job.log.paths()) < len(parts)
     assert _rows(job.state()) == _rows(stock.store_stock_history(balances))
 
@@ -128,3 +130,20 @@ def test_many_micro_batches_in_one_run(spark, folder, scratch):
     jobs.run_to_end(job, stream_path(spark, source, TABLES["store_balances"], 1), f"{scratch}/ckpt_many")
     assert len(job.log.committed_batches()) == 4
     assert _rows(job.state()) == _rows(stock.store_stock_history(balances))
+
+
+def test_one_new_row_rewrites_one_day(spark, folder, scratch):
+    """Each of many micro-batches publishes its own days; the table is whole all the same."""
+    balances, target = read_table(spark, folder, "store_balances"), f"{scratch}/days"
+    job = jobs.store_balances_stream(spark, f"{scratch}/days_state")
+    written = []
+    job.after_batch = lambda done, added: written.append(publish_days(done.state(), target, added, whole_after=3))
+    job.process(balances, 0)
+    whole = read_current(spark, target).count()
+    row = balances.where("MDK IS NOT NULL").limit(1)
+    for batch_id in range(1, 7):
+        job.process(row, batch_id)
+        assert _rows(read_current(spark, target, job.log_schema)) == _rows(job.state().select(*job.log_schema.names))
+    days = [len(folders(spark, path)) for path in written]
+    assert days == [days[0], 1, 1, 1, days[0], 1, 1] and days[0] > 1
+    assert read_current(spark, target).count() == whole
