@@ -157,14 +157,24 @@ def stockout_risk(
     recent = F.col("date") > F.date_sub(latest_day, lookback_days)
     # A fall counts if both of its days lie in the window.
     seen = F.when(F.date_sub("date", 1) > F.date_sub(latest_day, lookback_days), F.col("delta"))
-    deltas = store_stock_deltas(history).withColumn("delta", F.when(recent, seen))
-    per_pair = deltas.groupBy("mdc", "store_number").agg(
-        F.max_by("eop_u", "date").alias("units"),
-        F.max("date").alias("last_date"),
-        F.avg(
-            F.when(F.col("delta").isNotNull(), F.greatest(-F.col("delta"), F.lit(0)))
-        ).alias("daily_outflow"),
-        F.count("delta").alias("observed_days"),
+    fall = F.when(F.col("delta").isNotNull(), F.greatest(-F.col("delta"), F.lit(0)))
+    # The deltas leave each pair's days in order, and the last one's running figures
+    # cover them all. So a task needs no hash table of its pairs.
+    by_day = Window.partitionBy("mdc", "store_number").orderBy("date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_pair = (
+        store_stock_deltas(history)
+        .withColumn("delta", F.when(recent, seen))
+        .select(
+            "mdc",
+            "store_number",
+            F.when(F.col("date").isNotNull(), F.col("eop_u")).alias("units"),
+            F.col("date").alias("last_date"),
+            F.avg(fall).over(so_far).alias("daily_outflow"),
+            F.count("delta").over(so_far).alias("observed_days"),
+            F.lead(F.lit(True)).over(by_day).isNull().alias("__last"),
+        )
+        .where("__last")
     )
     cover = F.when(F.col("daily_outflow") > 0, F.col("units") / F.col("daily_outflow"))
     units = F.col("units")

@@ -84,3 +84,11 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "LoadedAt" not in plan.split("ReadSchema:")[1].splitlines()[0]
     plan = _plan(catalog.split_models_job(spark, folder))
     assert "updated_at" not in plan
+
+
+def test_stockout_risk_holds_no_hash_table_of_pairs(spark, data_root):
+    plan = _plan(stock.stockout_risk_job(spark, str(data_root / "sf0.01")))
+    # Balances are grouped by day, SKU and store; nothing is grouped by SKU and store alone.
+    assert "Keys [3]: [" in plan and "Keys [2]: [" not in plan
+    # Both windows share one sort.
+    assert plan.count("- Sort (") == 1

@@ -145,6 +145,37 @@ def test_stockout_risk_covers_every_pair_and_leaves_unknown_stock_unscored(spark
     assert risk.where("(units is null) != (risk_score is null)").count() == 0
 
 
+def test_stockout_risk_reads_each_pair_from_its_own_days(spark):
+    """Against a plain loop over made-up balances with gaps, old pairs and unknown units."""
+    import random
+
+    rng = random.Random(5)
+    first = dt.date(2025, 1, 1)
+    days = {}
+    for pair in [(m, s) for m in ("A", "B", "C", None) for s in ("01", "02", None)]:
+        start, chance = rng.randrange(40), rng.choice([0.3, 0.9])
+        seen = {start} | {d for d in range(start, rng.randrange(start + 1, 60)) if rng.random() < chance}
+        days[pair] = {d: rng.choice([None, *range(30)]) for d in seen}
+    rows = [(first + dt.timedelta(d), *pair, n) for pair, units in days.items() for d, n in units.items()]
+    history = spark.createDataFrame(rows, "date date, mdc string, store_number string, eop_u long")
+    book = spark.createDataFrame([("A", 100)], "mdc string, price_retail long")
+    latest = max(max(units) for units in days.values())
+    expected = {}
+    for pair, units in days.items():
+        falls = [
+            max(units[d - 1] - n, 0)
+            for d, n in units.items()
+            if d - 1 > latest - 28 and n is not None and units.get(d - 1) is not None
+        ]
+        outflow = pytest.approx(sum(falls) / len(falls)) if falls else None
+        expected[pair] = (first + dt.timedelta(max(units)), units[max(units)], outflow, len(falls))
+    got = st.stockout_risk(history, book).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        found = (r.last_date, r.units, r.daily_outflow, r.observed_days)
+        assert found == expected[r.mdc, r.store_number], (r.mdc, r.store_number)
+
+
 def test_stock_cover_by_brand_matches_pandas(spark, data_root):
     folder = str(data_root / "sf0.01")
     book = st.read_table(spark, folder, "price_book")
