@@ -215,16 +215,20 @@ def stock_cover_by_brand(risk: DataFrame, price_book: DataFrame) -> DataFrame:
     to run out within the horizon.
     """
     brands = price_book.select("mdc", "brand_name", "season_code")
-    joined = risk.select(
-        "mdc", "units", "daily_outflow", "stockout_within_horizon"
-    ).join(brands, on="mdc", how="left")
-    per_brand = joined.groupBy("brand_name", "season_code").agg(
-        F.count_distinct("mdc").alias("skus"),
+    # Pairs are summed per SKU first: they far outnumber the SKUs that meet the book.
+    per_sku = risk.groupBy("mdc").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum("units").alias("units"),
         F.sum("daily_outflow").alias("daily_outflow"),
         F.count_if("stockout_within_horizon").alias("pairs_at_risk"),
     )
+    per_brand = per_sku.join(brands, on="mdc", how="left").groupBy("brand_name", "season_code").agg(
+        F.count_distinct("mdc").alias("skus"),
+        F.sum("pairs").alias("pairs"),
+        F.sum("units").alias("units"),
+        F.sum("daily_outflow").alias("daily_outflow"),
+        F.sum("pairs_at_risk").alias("pairs_at_risk"),
+    )
     cover = F.when(F.col("daily_outflow") > 0, F.col("units") / F.col("daily_outflow"))
     return per_brand.withColumn("days_of_cover", cover)
 

@@ -92,3 +92,9 @@ def test_stockout_risk_holds_no_hash_table_of_pairs(spark, data_root):
     assert "Keys [3]: [" in plan and "Keys [2]: [" not in plan
     # Both windows share one sort.
     assert plan.count("- Sort (") == 1
+
+
+def test_stock_cover_sums_pairs_per_sku_before_brands(spark, data_root):
+    plan = _plan(stock.stock_cover_by_brand_job(spark, str(data_root / "sf0.01")))
+    # The pairs are reduced to SKUs by a short key, not by brand, season and SKU.
+    assert "Keys [1]: [mdc#" in plan
